@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 
 def prior_max(df: DataFrame, keys: Sequence[str], arrival: str, value: str, chunk: Column,
-              out: str = "prior_max") -> DataFrame:
+              out: str = "prior_max", inclusive: bool = False) -> DataFrame:
     """Adds ``out``: the largest ``value`` over rows of the same key that
-    arrive strictly before this row (NULL for the first row of a key).
+    arrive strictly before this row (NULL for the first row of a key), or
+    up to and including it with ``inclusive``.
 
     ``arrival`` must be an orderable column that is unique per row (copies of
     one row may share it); ``chunk`` must be non-decreasing in ``arrival``.
@@ -28,7 +29,8 @@ def prior_max(df: DataFrame, keys: Sequence[str], arrival: str, value: str, chun
     summary = framed.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_chunk", F.max("_chunk_max").over(before).alias("_carry"))
-    inner = Window.partitionBy(*keys, "_chunk").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(arrival).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
     return (
         framed.join(carry, [*keys, "_chunk"], "inner")
         .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(inner)))
