@@ -12,19 +12,12 @@ import traceback
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-import tideway
-
 TextFn = Callable[[str], "str | None"]
 
-# Executors need no installed copy of tideway: functions of the package that
-# run in Python workers are pickled by value.
-cloudpickle.register_pickle_by_value(tideway)
-
 
 def try_map_text(df: DataFrame, column: str, fn: TextFn, out: str = "result") -> DataFrame:
     """Adds ``out`` (the function's text), ``udf_dropped`` and ``udf_error``
