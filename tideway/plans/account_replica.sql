@@ -19,7 +19,7 @@ acct AS (
         source_metadata.log_position AS log_position,
         coalesce(source_metadata.is_deleted, false) AS deleted
     FROM once
-    WHERE object = 'shop_accounts' AND json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT'
+    WHERE object = 'shop_accounts' AND coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false)
 ),
 winners AS (
     SELECT * FROM (

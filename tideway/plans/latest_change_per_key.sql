@@ -18,7 +18,7 @@ keyed AS (
         CASE WHEN split_part(read_method, '-', 1) = 'mysql' THEN source_metadata.log_position END AS log_position,
         CASE WHEN split_part(read_method, '-', 1) <> 'mysql' THEN source_metadata.scn END AS scn
     FROM once
-    WHERE json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT'
+    WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false)
       AND len(source_metadata.primary_keys) > 0
 ),
 ranked AS (
