@@ -2,7 +2,8 @@
 -- newest account change per key applies when the replica row is not newer
 -- than it; an applied delete removes the row.
 WITH once AS (
-    SELECT DISTINCT ON (uuid) * FROM change_events ORDER BY uuid
+    SELECT DISTINCT ON (uuid) * REPLACE (CASE WHEN json_valid(payload) THEN payload END AS payload)
+    FROM change_events ORDER BY uuid
 ),
 acct AS (
     SELECT

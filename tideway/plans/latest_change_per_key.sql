@@ -2,7 +2,8 @@
 -- log file and position (MySQL) or SCN (Oracle), NULL lowest; a live change
 -- beats a delete on a full tie; the smallest uuid breaks what is left.
 WITH once AS (
-    SELECT DISTINCT ON (uuid) * FROM change_events ORDER BY uuid
+    SELECT DISTINCT ON (uuid) * REPLACE (CASE WHEN json_valid(payload) THEN payload END AS payload)
+    FROM change_events ORDER BY uuid
 ),
 keyed AS (
     SELECT
