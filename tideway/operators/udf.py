@@ -8,10 +8,12 @@ per task, so the JVM-side plan around them stays intact.
 
 from __future__ import annotations
 
+import sys
 import traceback
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,9 +21,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 TextFn = Callable[[str], "str | None"]
 
 
+def _ship_by_value(fn: TextFn) -> None:
+    """User functions travel with the job: their module is pickled by value,
+    so executors need no installed copy of it."""
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins"):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def try_map_text(df: DataFrame, column: str, fn: TextFn, out: str = "result") -> DataFrame:
     """Adds ``out`` (the function's text), ``udf_dropped`` and ``udf_error``
     / ``udf_trace`` (set when the function raised or returned a non-text)."""
+    _ship_by_value(fn)
     fields = list(df.schema.fields) + [
         StructField(out, StringType()),
         StructField("udf_error", StringType()),
