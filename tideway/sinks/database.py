@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tideway.operators.catalog import link_closure, parent_depths
+from tideway.sources.paths import as_uri
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 EXPORT_MANIFEST = "export.json"
@@ -37,9 +38,9 @@ def _md5_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         sums = []
         for path in pdf["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
+            fs, inner = pafs.FileSystem.from_uri(as_uri(path))
             digest = hashlib.md5()
-            with fs.open_input_stream(inner) as stream:
+            with fs.open_input_stream(inner, compression=None) as stream:
                 while True:
                     block = stream.read(CHUNK)
                     if not block:
@@ -73,12 +74,7 @@ def _read_text(path: str) -> str:
 
 
 def _uri(path: str) -> str:
-    """A URI both Spark and Arrow file systems accept (plain paths are local)."""
-    if "://" in path:
-        return path
-    if path.startswith("file:"):
-        return "file:///" + path[len("file:"):].lstrip("/")
-    return f"file://{path}"
+    return as_uri(path)
 
 
 def export_database(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
+from tideway.sources.paths import as_uri
 from tideway.operators.change_reports import partition_counts, partition_directory, time_partitions
 
 
@@ -51,6 +52,6 @@ def write_quoted_csv(df: DataFrame, out_dir: str, sidecar: str | None = None) ->
     (schema metadata written once from the driver)."""
     exportable(df).write.mode("overwrite").option("quoteAll", "true").option("emptyValue", '""').csv(out_dir)
     if sidecar:
-        fs, inner = pafs.FileSystem.from_uri(sidecar if "://" in sidecar else f"file://{sidecar}")
+        fs, inner = pafs.FileSystem.from_uri(as_uri(sidecar))
         with fs.open_output_stream(inner) as outf:
             outf.write(json.dumps({f.name: f.dataType.simpleString() for f in df.schema.fields}).encode())
