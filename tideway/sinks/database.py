@@ -10,6 +10,7 @@ on the driver to write the small manifest files.
 from __future__ import annotations
 
 import base64
+import fnmatch
 import hashlib
 import json
 from collections.abc import Iterator, Mapping, Sequence
@@ -51,9 +52,18 @@ def _md5_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Paths and sizes of the files of a folder (contents are not read)."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", "true").load(folder).select("path", "length"))
+    """Paths and sizes of the files below a folder, empty files included
+    (a metadata listing, as Spark's own file index makes; contents are not
+    read).  Hidden and temporary files (``_``/``.`` prefixes) are skipped."""
+    fs, inner = pafs.FileSystem.from_uri(as_uri(folder.rstrip("/")))
+    infos = fs.get_file_info(pafs.FileSelector(inner, recursive=True))
+    rows = [
+        (as_uri(i.path), i.size)
+        for i in infos
+        if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
+        and fnmatch.fnmatch(i.base_name, pattern)
+    ]
+    return spark.createDataFrame(rows, "path STRING, length BIGINT")
 
 
 def checksums(files: DataFrame) -> DataFrame:
