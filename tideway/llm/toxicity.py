@@ -22,12 +22,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.llm.words import BLOCK_BYTES, mix, text_bytes
+from tideway.llm.words import mix, text_bytes
 
 GRAM = 5
-WINDOW, OVERLAP = 128, 12
+WINDOW, OVERLAP = 96, 12
 ORDINARY_BYTES = 12_000
 LEVEL = 3
+#: Letters that are compressed in one call.
+_BLOCK = WINDOW * 8192
 _SPACE = 32
 
 
@@ -71,9 +73,9 @@ class ToxicityModel:
 def _gains(text: np.ndarray, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """Bytes that the toxic dictionary saves on each window of one text."""
     found = []
-    for at in range(0, len(text), BLOCK_BYTES):  # whole windows: the block is a multiple of their length
-        wide = _widen(_LETTERS[text[at: at + BLOCK_BYTES + OVERLAP]])
-        start = np.arange(0, min(len(wide), BLOCK_BYTES), WINDOW)
+    for at in range(0, len(text), _BLOCK):
+        wide = _widen(_LETTERS[text[at: at + _BLOCK + OVERLAP]])
+        start = np.arange(0, min(len(wide), _BLOCK), WINDOW)
         parts = np.stack([start, np.minimum(WINDOW + OVERLAP, len(wide) - start)], 1).astype(np.uint64) * np.uint64(4)
         windows = zstandard.BufferWithSegments(wide.tobytes(), parts.tobytes())
         sizes = [np.fromiter(map(len, c.multi_compress_to_buffer(windows, threads=1)), np.int64, len(parts))
@@ -82,12 +84,15 @@ def _gains(text: np.ndarray, compressors: list[zstandard.ZstdCompressor]) -> np.
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def _features(gains: np.ndarray) -> tuple[float, float, float]:
-    """The largest gain, the second largest, and the share of windows with a clear one."""
+def _features(gains: np.ndarray) -> tuple[float, float, float, float]:
+    """The two largest gains, the share of windows with a clear one, and the number of windows.
+
+    The number counts because the largest of many chance gains is larger.
+    """
     if not len(gains):
-        return 0.0, 0.0, 0.0
+        return 0.0, 0.0, 0.0, 0.0
     top = np.sort(gains)[-2:]
-    return max(0, top[-1]) / 10, (max(0, top[0]) if len(top) > 1 else 0) / 10, float((gains >= 12).mean())
+    return max(0, top[-1]) / 10, (max(0, top[0]) if len(top) > 1 else 0) / 10, float((gains >= 12).mean()), float(np.log1p(len(gains)) / 5)
 
 
 def _grams(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,16 +144,18 @@ def _toxic_strings(toxic: list[np.ndarray], ordinary: list[np.ndarray], ratio: f
         k = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
         hit = codes[k] == code
         at, weight = at[hit], counts[k[hit]]
-        for run in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) != 1) + 1):
-            if len(run):  # the part of the run that is about as frequent as its most frequent letters
+        word = np.cumsum(text == _SPACE)[at + 1]
+        for run in np.split(np.arange(len(at)), np.flatnonzero(word[1:] != word[:-1]) + 1):
+            if len(run):  # of each word the part that is about as frequent as its most frequent letters
                 most = run[np.argmax(weight[run])]
                 first = last = most
-                while first > run[0] and 2 * weight[first - 1] >= weight[most]:
+                while first > run[0] and at[first - 1] == at[first] - 1 and 2 * weight[first - 1] >= weight[most]:
                     first -= 1
-                while last < run[-1] and 2 * weight[last + 1] >= weight[most]:
+                while last < run[-1] and at[last + 1] == at[last] + 1 and 2 * weight[last + 1] >= weight[most]:
                     last += 1
                 piece = text[at[first]: at[last] + GRAM].tobytes()
                 found[piece] = found.get(piece, 0) + 1
+    found = {x: n for x, n in found.items() if not any(x != y and x in y for y in found)}
     return [x for x, n in sorted(found.items(), key=lambda x: (x[1], x[0])) if n >= max(2, support * len(toxic) / 2)]
 
 
@@ -187,7 +194,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
         return ToxicityModel(b"", b"")
     ordinary, toxic = groups
     pieces = _toxic_strings(toxic[::2], ordinary[::2], ratio, support)
-    shared = np.concatenate([t[:300] for t in ordinary[::2]])[:ORDINARY_BYTES]
+    shared = np.concatenate([t[:100] for t in ordinary[::2]])[:ORDINARY_BYTES]
     base = _widen(shared).tobytes()
     held = [_widen(np.frombuffer(b"e" * (p[:1] == b" ") + p, np.uint8))[2:].tobytes() for p in pieces]
     extra = b"".join(held)
@@ -216,7 +223,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
         for batch in batches:
             out = np.zeros(batch.num_rows)
             if both:
-                x = np.array([_features(_gains(t, both)) for t in text_bytes(batch.column(at))]).reshape(-1, 3)
+                x = np.array([_features(_gains(t, both)) for t in text_bytes(batch.column(at))]).reshape(-1, 4)
                 out = 1 / (1 + np.exp(-np.clip(model.weights[0] + x @ np.array(model.weights[1:]), -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], [*batch.schema.names, into])
 
