@@ -32,7 +32,8 @@ BAND = 1.5
 SPARE = 0.15
 #: A signature with more documents than this is compared in tiles.
 BUCKET = 32
-TILE = 256
+#: Documents in a tile: of sketches, and of full sets.
+SKETCH_TILE, TILE = 2048, 256
 
 
 def ngram_set(data: np.ndarray, n: int) -> np.ndarray:
@@ -184,10 +185,14 @@ def _near_in_tiles(least: float):
         width = part["sketch"].map(len).min()
         bits = np.stack([np.unpackbits(_fold(np.frombuffer(x, np.uint8), width)) for x in part["sketch"]]).astype(np.float32)
         sums, sizes = bits.sum(axis=1), part["size"].to_numpy()
-        apart = sums[:, None] + sums - 2 * (bits @ bits.T)
-        i, j = np.nonzero(apart <= _most_apart(sizes[:, None], sizes, least))
+        root = np.arange(len(bits))
+        for at in range(0, len(bits), 256):  # some rows at a time against all
+            now = slice(at, at + 256)
+            apart = sums[now, None] + sums - 2 * (bits[now] @ bits.T)
+            i, j = np.nonzero(apart <= _most_apart(sizes[now, None], sizes, least))
+            root = local_roots(len(bits), np.concatenate((i + at, np.arange(len(bits)))), np.concatenate((j, root)))
         node = part["node"].to_numpy()
-        return pd.DataFrame({"a": node, "b": node[local_roots(len(node), i, j)]}).query("a != b")
+        return pd.DataFrame({"a": node, "b": node[root]}).query("a != b")
 
     return near
 
@@ -277,7 +282,7 @@ def link_documents(docs: DataFrame, least: float = 0.8, n: int = 5, key: str = "
     pairs = (buckets.filter("b is not null").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
              .select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(_near_by_sketch(least), "a long, b long"))
     large = buckets.filter("b is null").select("signature", F.col("a").alias("node")).distinct()
-    tiles = tile_pairs(large.join(nodes.drop("doc"), "node"), ["signature"], "node", TILE)
+    tiles = tile_pairs(large.join(nodes.drop("doc"), "node"), ["signature"], "node", SKETCH_TILE)
     more = tiles.groupBy("signature", "i", "j").applyInPandas(_near_in_tiles(least), "a long, b long")
     near = connected_components(pairs.unionByName(more)).withColumnRenamed("id", "node").checkpoint()
     sets = _sets_of(docs, near.join(nodes.select("node", "doc"), "node"), key, text, n)
