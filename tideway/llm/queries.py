@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm import chat_format, decontamination, embedding_dedup, mixing, ngram_join, secret_scan, sharding, toxicity, url_filter
+from tideway.llm import chat_format, decontamination, embedding_dedup, mixing, ngram_join, secret_scan, sharding, suffix_dedup, toxicity, url_filter
 from tideway.sources.tables import read_table
 
 #: Weights of the sources, in their order, again and again.
@@ -84,3 +84,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word runs."""
     return ngram_join.link_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
