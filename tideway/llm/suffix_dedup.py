@@ -11,9 +11,7 @@ on the bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from functools import cmp_to_key
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +26,8 @@ from tideway.session import checkpoint_root
 BLOCK = 1 << 20
 _BASE = 0x2545F4914F6CDD1D
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+#: Keeps numbers apart from bytes when both are mixed into one hash.
+_FAR = np.uint64(1 << 48)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -69,7 +69,7 @@ def anchors(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         last = np.append(first[1:], len(place)) - 1
         place = place[first]
-        around = mix(hashes.parts(first, last + length) + mix((place - first).astype(np.uint64)))
+        around = mix(hashes.parts(first, last + length) + mix((place - first).astype(np.uint64) + _FAR))
         yield mix(hashes.parts(place, place + run)), around + (last - first).astype(np.uint64), first + at, last + at, place + at
 
 
@@ -128,20 +128,34 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = (a[-1], c[-1])
 
 
+def _mark(owner: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One number for a window's document, given as a hash, and its place."""
+    return mix(owner.view(np.uint64) + mix(first.astype(np.uint64)))
+
+
 def _contexts(docs: DataFrame, open_: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """Bytes around each open anchor: (anchor, doc, first, size, place, around)."""
-    mark = F.xxhash64("doc", "first")
-    held = docs.sparkSession.sparkContext.broadcast(build_filter(open_, "around"))
+    """Bytes around each open anchor: (anchor, doc, first, size, place, text).
+
+    A filter of fixed size picks the anchors, so a few others come along; they
+    change nothing but the work.
+    """
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = _mark(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64))], ["mark"])
+
+    marks = open_.select(F.xxhash64("doc"), "first").mapInArrow(marked, "mark long")
+    held = docs.sparkSession.sparkContext.broadcast(build_filter(marks, "mark"))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = held.value
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows = []
-                for k, data in enumerate(text_bytes(part.column(1))):
-                    for a, c, first, last, place in anchors(data, length):
-                        for n in np.flatnonzero(may_hold(bits, c)):
+                owners, rows = part.column(1).to_numpy(), []
+                for k, data in enumerate(text_bytes(part.column(2))):
+                    for a, _, first, last, place in anchors(data, length):
+                        for n in np.flatnonzero(may_hold(bits, _mark(owners[k: k + 1], first))):
                             rows.append((int(a[n].view(np.int64)), k, int(first[n]), int(last[n] - first[n] + 1), int(place[n] - first[n]),
                                          data[first[n]: last[n] + length].tobytes()))
                 if rows:
@@ -150,94 +164,140 @@ def _contexts(docs: DataFrame, open_: DataFrame, key: str, text: str, length: in
                         [pa.array(a, pa.int64()), part.column(0).take(pa.array(k)), *(pa.array(x, pa.int32()) for x in (first, size, place)),
                          pa.array(around, pa.binary())], ["anchor", "doc", "first", "size", "place", "text"])
 
-    kind = dict(docs.dtypes)[key]
-    near = docs.select(key, text).mapInArrow(found, f"anchor long, doc {kind}, first int, size int, place int, text binary")
-    return near.withColumn("mark", mark).join(open_.select(mark.alias("mark")).distinct(), "mark", "left_semi").drop("mark")
-
-
-def common_length(a: tuple, b: tuple) -> int:
-    """Bytes that two suffixes share, found by binary search and verified; each is (bytes, prefix hashes, start)."""
-    (x, p, i), (y, q, j) = a, b
-    low, high = 0, min(len(x) - i, len(y) - j)
-    while low < high:
-        middle = (low + high + 1) // 2
-        if p.parts(i, i + middle) == q.parts(j, j + middle):
-            low = middle
-        else:
-            high = middle - 1
-    while x[i: i + low] != y[j: j + low]:  # two parts with one hash
-        low -= 1
-    return low
-
-
-def _compare(a: tuple, b: tuple) -> int:
-    same = common_length(a, b)
-    x, y = a[0][a[2] + same: a[2] + same + 1], b[0][b[2] + same: b[2] + same + 1]
-    return (x > y) - (x < y)
-
-
-def repeated_windows(group: list[tuple], length: int) -> list[tuple[int, np.ndarray]]:
-    """For contexts of equal anchors, in order of their place in the corpus: which windows came before.
-
-    A context is (bytes, place of the anchor, number of windows).  Its
-    suffixes from the anchor on are sorted; those that share the part of a
-    window after the anchor are neighbours then.  The part before the anchor
-    is told apart by its hash and verified.
+    return docs.select(key, F.xxhash64(key), text).mapInArrow(
+        found, f"anchor long, doc {dict(docs.dtypes)[key]}, first int, size int, place int, text binary")
+
+
+class Suffixes:
+    """Suffixes of many short strings, compared many at a time through their prefix hashes."""
+
+    def __init__(self, texts: np.ndarray, ends: np.ndarray, starts: np.ndarray):
+        """``texts`` has a string in each row, which ends at ``ends``; its suffix begins at ``starts``."""
+        self.texts, self.ends, self.starts = texts, ends, starts
+        self.sums = np.zeros((len(texts), texts.shape[1] + 1), dtype=np.uint64)
+        np.cumsum(_BYTES[texts] * _UP[: texts.shape[1]], axis=1, out=self.sums[:, 1:])
+
+    def hashes(self, row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (self.sums[row, stop] - self.sums[row, start]) * _DOWN[start]
+
+    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bytes that the suffixes of rows a and b have in common at their start, by binary search."""
+        i, j = self.starts[a], self.starts[b]
+        low, high = np.zeros(len(a), np.int64), np.minimum(self.ends[a] - i, self.ends[b] - j)
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            same = self.hashes(a, i, i + middle) == self.hashes(b, j, j + middle)
+            low, high = np.where(same, middle, low), np.where(same, high, np.minimum(middle - 1, high))
+            low = np.minimum(low, high)
+        return low
+
+    def _next(self, row: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        at = self.starts[row] + shared
+        return np.where(at < self.ends[row], self.texts[row, np.minimum(at, self.texts.shape[1] - 1)].astype(np.int64), -1)
+
+    def below(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        """Whether the suffix of a comes before that of b, or equals it where that counts."""
+        same = self.shared(a, b)
+        x, y = self._next(a, same), self._next(b, same)
+        return (x < y) | (or_equal & (x == y))
+
+    def order(self, group: np.ndarray) -> np.ndarray:
+        """Merge sort of the suffixes within each group; rows of a group are neighbours."""
+        n = len(group)
+        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        count = np.diff(np.append(first, n))
+        begin, size = np.repeat(first, count), np.repeat(count, count)
+        order, width = np.arange(n), 1
+        while width < count.max(initial=0):
+            at = np.flatnonzero(size > width)  # groups that still have runs to merge
+            within = at - begin[at]
+            run = within // width
+            low = np.minimum(begin[at] + (run ^ 1) * width, begin[at] + size[at])
+            high = np.minimum(low + width, begin[at] + size[at])
+            start, right = low.copy(), run % 2 == 1
+            while len(busy := np.flatnonzero(low < high)):
+                middle = (low[busy] + high[busy]) // 2
+                less = self.below(order[middle], order[at[busy]], right[busy])
+                low[busy] = np.where(less, middle + 1, low[busy])
+                high[busy] = np.where(less, high[busy], middle)
+            new = order.copy()
+            new[begin[at] + run // 2 * 2 * width + within % width + low - start] = order[at]
+            order, width = new, 2 * width
+        return order
+
+
+def repeated_windows(group: np.ndarray, texts: np.ndarray, ends: np.ndarray, places: np.ndarray, sizes: np.ndarray,
+                     length: int) -> np.ndarray:
+    """Which windows of each context came before, as a table of contexts and windows.
+
+    Contexts with equal anchors form a group, in order of their place in the
+    corpus.  Their suffixes from the anchor on are sorted, so those that share
+    the part of a window after the anchor are neighbours.  The part before
+    the anchor is told apart by its hash.  Bytes that two hashes call equal
+    are compared at last.
     """
-    with np.errstate(over="ignore"):
-        hashes = [PrefixHashes(np.frombuffer(x, np.uint8)) for x, *_ in group]
-        suffixes = [(x, h, place) for (x, place, _), h in zip(group, hashes)]
-        order = sorted(range(len(group)), key=cmp_to_key(lambda i, j: _compare(suffixes[i], suffixes[j])))
-        shared = np.array([0] + [common_length(suffixes[i], suffixes[j]) for i, j in zip(order, order[1:])])
-        places = np.array([group[k][1] for k in order])
-        sizes = np.array([group[k][2] for k in order])
-        sums = np.zeros((len(group), max(len(h.sums) for h in hashes)), dtype=np.uint64)
-        for n, k in enumerate(order):
-            sums[n, : len(hashes[k].sums)] = hashes[k].sums
-        rank, rows = np.array(order), np.arange(len(group))
-        out = [np.zeros(group[k][2], dtype=bool) for k in range(len(group))]
-        for before in range(int(places.max()) + 1):  # bytes of the window before its anchor
-            start = places - before
-            has = np.flatnonzero((start >= 0) & (start < sizes))
-            if len(has) < 2:
-                continue
-            block = np.cumsum(shared < length - before)[has]
-            left = (sums[rows[has], places[has]] - sums[rows[has], start[has]]) * _DOWN[start[has]]
-            turn = np.lexsort((rank[has], left, block))
-            same = np.flatnonzero((block[turn][1:] == block[turn][:-1]) & (left[turn][1:] == left[turn][:-1]))
-            for n in same:
-                i, j = has[turn[n]], has[turn[n + 1]]
-                x, y = group[rank[i]], group[rank[j]]
-                if x[0][start[i]: places[i]] == y[0][start[j]: places[j]]:
-                    out[rank[j]][start[j]] = True
-    return [(k, np.flatnonzero(x)) for k, x in enumerate(out) if x.any()]
-
-
-def _sorted_contexts(length: int):
+    suffixes = Suffixes(texts, ends, places)
+    order = suffixes.order(group)
+    shared = np.zeros(len(order), dtype=np.int64)
+    near = np.flatnonzero(group[order][1:] == group[order][:-1]) + 1
+    shared[near] = suffixes.shared(order[near - 1], order[near])
+    column = np.arange(texts.shape[1])
+
+    def equal(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Whether count bytes from i in rows a are those from j in rows b."""
+        wide = column[: count.max(initial=0)]
+        x, y = (texts[r[:, None], np.minimum(s[:, None] + wide, texts.shape[1] - 1)] for r, s in ((a, i), (b, j)))
+        return ((x == y) | (wide >= count[:, None])).all(axis=1)
+
+    out = np.zeros((len(order), int(sizes.max(initial=0))), dtype=bool)
+    sound = equal(order[near - 1], order[near], places[order[near - 1]], places[order[near]], shared[near]).all()
+    checked = np.full(len(order), False)
+    for before in range(int(places.max(initial=-1)), -1, -1):  # bytes of the window before its anchor
+        block = np.empty(len(order), dtype=np.int64)
+        block[order] = np.cumsum(shared < length - before)
+        start = places - before
+        has = np.flatnonzero((start >= 0) & (start < sizes))
+        left = mix(suffixes.hashes(has, start[has], places[has]) + mix(block[has].astype(np.uint64) + _FAR))
+        turn = np.argsort(left, kind="stable")
+        same = np.flatnonzero(left[turn][1:] == left[turn][:-1])
+        one, two = has[turn[same]], has[turn[same + 1]]
+        out[two, start[two]] = True
+        fresh = ~checked[two]  # the longest part before the anchor; shorter ones lie within it
+        one, two = one[fresh], two[fresh]
+        sound = sound and equal(one, two, start[one], start[two], np.full(len(one), before)).all()
+        checked[two] = True
+    if not sound:
+        raise ArithmeticError("two different strings have one 64-bit hash; run again with another base")
+    return out
+
+
+def _sorted_contexts(length: int, most: int = 20_000):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, places, now = [], [], None
-
-        def done() -> pa.RecordBatch:
-            rows = []
-            for k, starts in repeated_windows(group, length) if len(group) > 1 else []:
-                cuts = np.flatnonzero(np.diff(starts) > 1)
-                for a, b in zip(starts[np.append(0, cuts + 1)], starts[np.append(cuts, len(starts) - 1)]):
-                    rows.append((places[k][0], places[k][1] + int(a), int(b - a + 1)))
-            doc, first, size = zip(*rows) if rows else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(doc, kind), pa.array(first, pa.int32()), pa.array(size, pa.int32())], ["doc", "first", "size"])
+        held = None
+
+        def done(part: pa.RecordBatch) -> pa.RecordBatch:
+            group, first, size, place = (part.column(k).to_numpy() for k in (0, 2, 3, 4))
+            offsets = np.frombuffer(part.column(5).buffers()[1], np.int32)[part.column(5).offset:][: len(part) + 1].astype(np.int64)
+            flat = np.frombuffer(part.column(5).buffers()[2], np.uint8)
+            ends = np.diff(offsets)
+            texts = flat[np.minimum(offsets[:-1, None] + np.arange(ends.max()), len(flat) - 1)]
+            gone = repeated_windows(group, texts, ends, place.astype(np.int64), size.astype(np.int64), length)
+            edge = np.diff(np.pad(gone, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            (row, start), (_, stop) = np.nonzero(edge == 1), np.nonzero(edge == -1)
+            return pa.RecordBatch.from_arrays(
+                [part.column(1).take(pa.array(row)), pa.array((first[row] + start).astype(np.int32)), pa.array((stop - start).astype(np.int32))],
+                ["doc", "first", "size"])
 
         for batch in batches:
-            kind = batch.schema.field(1).type
-            for anchor, doc, first, size, place, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != now and group:
-                    if len(group) > 1:
-                        yield done()
-                    group, places = [], []
-                now = anchor
-                group.append((text, place, size))
-                places.append((doc, first))
-        if len(group) > 1:
-            yield done()
+            held = batch if held is None else pa.concat_batches([held, batch])
+            if len(held) >= most:
+                group = held.column(0).to_numpy()
+                stop = int(np.searchsorted(group, group[-1]))  # the last group may go on
+                if stop:
+                    yield done(held.slice(0, stop))
+                    held = held.slice(stop)
+        if held is not None and len(held):
+            yield done(held)
 
     return found
 
