@@ -60,8 +60,7 @@ def seconds_timestamp(ts: Column | str) -> Column:
 
 def decimal_9(text: Column | str) -> Column:
     """Decimal text rounded half-up to scale 9 as ``DECIMAL(38,9)``; NULL if unparsable."""
-    parsed = col_of(text).try_cast("decimal(38,18)")
-    return F.round(parsed, 9).cast("decimal(38,9)")
+    return col_of(text).try_cast("decimal(38,9)")
 
 
 def iso_timestamp(text: Column | str) -> Column:

@@ -20,6 +20,16 @@ def json_text_map(text: Column | str) -> Column:
     return F.from_json(col_of(text), "MAP<STRING,STRING>")
 
 
+def strict_json_object(text: Column | str) -> Column:
+    """True for text that is one JSON object and nothing else.
+
+    Single quotes, text after the object and repeated keys are not accepted.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    keys = F.try_parse_json(col_of(text)).try_cast("map<string,variant>")
+    return F.coalesce((F.size(alone.try_cast("array<variant>")) == 1) & keys.isNotNull(), F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
     return json_text_map(text).isNotNull()
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.json import json_text_map, utf8_replacing, utf8_text
+from tideway.functions.json import json_text_map, strict_json_object, utf8_replacing, utf8_text
 
+_DOCUMENT = "map<string,variant>"
 LOG_RECORD_DDL = (
     "timestamp STRING, severity STRING, service STRING, host STRING, message STRING, "
     "latency_ms DOUBLE, user STRUCT<id: BIGINT>"
@@ -20,7 +21,8 @@ LOG_RECORD_DDL = (
 def with_text(messages: DataFrame, data: str = "data") -> DataFrame:
     """Adds ``text`` (UTF-8 payload, NULL when invalid) and ``doc`` (its
     top-level JSON keys as text, NULL unless a JSON object)."""
-    return messages.withColumn("text", utf8_text(data)).withColumn("doc", json_text_map("text"))
+    return messages.withColumn("text", utf8_text(data)).withColumn(
+        "doc", F.when(strict_json_object("text"), json_text_map("text")))
 
 
 def parse_failure(data: str = "data") -> Column:
@@ -29,7 +31,7 @@ def parse_failure(data: str = "data") -> Column:
     return (
         F.when(text.isNull(), F.lit("payload is not valid UTF-8"))
         .when(F.length(text) == 0, F.lit("payload is empty"))
-        .when(F.try_parse_json(text).isNull(), F.lit("payload is not valid JSON"))
+        .when(F.col("doc").isNull() & F.try_parse_json(text).isNull(), F.lit("payload is not valid JSON"))
         .when(F.col("doc").isNull(), F.lit("payload is not a JSON object"))
     )
 
@@ -96,25 +98,35 @@ def distinct_attributes(attributes: Column) -> Column:
     return F.map_from_entries(last_only)
 
 
+def add_fields(document: Column, fields: Column) -> Column:
+    """JSON text of a document with the fields of a struct added; they replace equal names."""
+    new = F.parse_json(F.to_json(fields)).cast(_DOCUMENT)
+    kept = F.map_filter(F.parse_json(document).cast(_DOCUMENT), lambda k, v: ~F.array_contains(F.map_keys(new), k))
+    return F.to_json(F.map_concat(kept, new))
+
+
 def merge_attributes(messages: DataFrame, fields: list[str]) -> DataFrame:
     """Documents of payload plus attributes (attributes win; the last of a
     repeated attribute key wins; an empty payload counts as ``{}``).
 
     Returns the input columns plus ``document`` (JSON text of the merged
-    document, values as text), the requested ``fields`` read from it, and
+    document; payload values keep their types), the requested ``fields`` read from it, and
     ``error_message`` for messages that are not UTF-8 JSON objects.
     """
     m = with_text(messages)
     doc = F.when(F.length("text") == 0, F.create_map().cast("map<string,string>")).otherwise(F.col("doc"))
     attrs = distinct_attributes(F.col("attributes"))
-    merged = F.map_concat(F.map_filter(F.col("doc"), lambda k, v: ~F.array_contains(F.map_keys(attrs), k)), attrs)
+    payload = F.when(F.length("text") == 0, F.create_map().cast(_DOCUMENT)).when(
+        F.col("doc").isNotNull(), F.try_parse_json("text").try_cast(_DOCUMENT))
+    own = F.map_filter(payload, lambda k, v: ~F.array_contains(F.map_keys(attrs), k))
+    merged = F.map_concat(own, F.transform_values(attrs, lambda k, v: v.cast("variant")))
     err = F.when(F.col("text").isNull(), F.lit("payload is not valid UTF-8")).when(
         F.col("doc").isNull(), F.lit("payload is not a JSON object"))
     out = m.withColumn("doc", doc).withColumn("merged", merged)
     return out.select(
         *messages.columns,
         F.to_json("merged").alias("document"),
-        *[F.try_element_at(F.col("merged"), F.lit(f)).alias(f) for f in fields],
+        *[F.try_element_at(F.col("merged"), F.lit(f)).try_cast("string").alias(f) for f in fields],
         err.alias("error_message"),
     )
 

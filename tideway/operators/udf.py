@@ -56,7 +56,7 @@ def try_map_text(df: DataFrame, column: str, fn: TextFn, out: str = "result") ->
                 except Exception as exc:
                     results.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}" or type(exc).__name__)
-                    traces.append(traceback.format_exc(limit=5))
+                    traces.append(traceback.format_exc())
             pdf = pdf.copy()
             pdf[out] = results
             pdf["udf_error"] = errors

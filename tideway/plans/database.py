@@ -11,9 +11,9 @@ from tideway.sources.tables import read_table
 # Foreign keys between the order tables: (table, referenced table).
 ORDER_LINKS = [("nation", "region"), ("customer", "nation"), ("orders", "customer"), ("lineitem", "orders")]
 ORDER_TABLES = ("region", "nation", "customer", "orders", "lineitem")
-# Primary key of each order table, used to upsert on restore.
+# Primary key of each order table, checked on restore.  Order lines have none: their numbers repeat.
 ORDER_KEYS = {"region": ["r_regionkey"], "nation": ["n_nationkey"], "customer": ["c_custkey"],
-              "orders": ["o_orderkey"], "lineitem": ["l_orderkey", "l_linenumber"]}
+              "orders": ["o_orderkey"]}
 
 
 def order_links(spark: SparkSession) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,21 +142,21 @@ def drop_late_messages(spark: SparkSession, tables_dir: str, window: str = "5 mi
 
 def messages_to_search_index(spark: SparkSession, tables_dir: str, dataset: str = "pubsub",
                              namespace: str = "default") -> DataFrame:
-    """Search documents of log messages: attributes merged in, plus
-    ``@timestamp`` (record time, else publish time), data stream and the raw
-    message; the index name is built from dataset and namespace."""
+    """Search documents of log messages: payload and attributes as fields of
+    their own, plus ``@timestamp`` (record time, else publish time) and data
+    stream; the index name is built from dataset and namespace."""
     merged = msg.merge_attributes(_messages(spark, tables_dir), ["timestamp"])
     ok = merged.where(F.col("error_message").isNull())
     ts = F.coalesce(F.col("timestamp").try_cast("timestamp"), F.col("publish_time"))
     index = f"logs-{dataset}-{namespace}".lower()
-    meta = F.to_json(F.struct(
+    meta = F.struct(
         F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
         F.struct(F.lit("logs").alias("type"), F.lit(dataset).alias("dataset"),
                  F.lit(namespace).alias("namespace")).alias("data_stream"),
         F.struct(F.lit(dataset).alias("dataset")).alias("event"),
-        F.col("document").alias("message"),
-    ))
-    return ok.select("message_id", F.lit(index).alias("index"), ts.alias("timestamp"), meta.alias("document"))
+    )
+    return ok.select("message_id", F.lit(index).alias("index"), ts.alias("timestamp"),
+                     msg.add_fields(F.col("document"), meta).alias("document"))
 
 
 def broker_to_table(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] = ("quotes",)) -> DataFrame:
@@ -204,6 +206,6 @@ def snapshot_export_csv(spark: SparkSession, tables_dir: str, as_of_ms: int | No
                         now_ms: int | None = None) -> DataFrame:
     """Stock tables as they stood at ``as_of_ms`` (a past time; a future one
     is an error, ``None`` means all changes)."""
-    if as_of_ms is not None and now_ms is not None and as_of_ms > now_ms:
+    if as_of_ms is not None and as_of_ms > (now_ms or time.time() * 1000):
         raise ValueError("snapshot time lies in the future")
     return env.replica_from_changelog(_changelog(spark, tables_dir), as_of_ms)

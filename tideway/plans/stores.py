@@ -121,7 +121,6 @@ def table_to_search_index(spark: SparkSession, tables_dir: str, index: str = "Ac
         F.col("account_id").cast("string").alias("doc_id"),
         F.lit(index.lower()).alias("index"),
         F.lit("create").alias("action"),
-        F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("document"),
     )
 
 

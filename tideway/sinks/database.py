@@ -14,6 +14,7 @@ import fnmatch
 import hashlib
 import json
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -52,18 +53,20 @@ def _md5_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Paths and sizes of the files below a folder, empty files included
+    """Paths, sizes and names within the folder of the files below it, empty ones included
     (a metadata listing, as Spark's own file index makes; contents are not
     read).  Hidden and temporary files (``_``/``.`` prefixes) are skipped."""
     fs, inner = pafs.FileSystem.from_uri(as_uri(folder.rstrip("/")))
     infos = fs.get_file_info(pafs.FileSelector(inner, recursive=True))
+    top = inner.rstrip("/") + "/"
+    scheme = as_uri(folder).partition("://")[0]
     rows = [
-        (as_uri(i.path), i.size)
+        (f"{scheme}://{quote(i.path)}", i.size, i.path.removeprefix(top))
         for i in infos
         if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
         and fnmatch.fnmatch(i.base_name, pattern)
     ]
-    return spark.createDataFrame(rows, "path STRING, length BIGINT")
+    return spark.createDataFrame(rows, "path STRING, length BIGINT, name STRING")
 
 
 def checksums(files: DataFrame) -> DataFrame:
@@ -133,10 +136,32 @@ def verify_export(spark: SparkSession, export_dir: str) -> DataFrame:
     return joined.withColumn("ok", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
 
 
+def load_order(names: Sequence[str], links: Sequence[tuple[str, str]]) -> list[str]:
+    """Table names so that parents and referenced tables come first; a cycle is entered by name."""
+    wanted: dict[str, list[str]] = {name: [] for name in sorted(names)}
+    for table, linked in sorted(links):
+        if table in wanted and linked in wanted:
+            wanted[table].append(linked)
+    order: list[str] = []
+    seen: set[str] = set()
+
+    def visit(name: str) -> None:
+        if name not in seen:
+            seen.add(name)
+            for linked in wanted[name]:
+                visit(linked)
+            order.append(name)
+
+    for name in wanted:
+        visit(name)
+    return order
+
+
 def import_database(spark: SparkSession, export_dir: str, out_dir: str, links: DataFrame,
                     keys: Mapping[str, Sequence[str]], max_depth: int = 8) -> DataFrame:
     """Restores an export: verifies every checksum (a mismatch fails), then
-    loads tables parent level by parent level, upserting by primary key.
+    loads the tables, each after those that it is linked to.  Every row is
+    restored; a repeated primary key fails the restore.
 
     Returns one row per restored table with its row count.
     """
@@ -151,12 +176,13 @@ def import_database(spark: SparkSession, export_dir: str, out_dir: str, links: D
     if too_deep:
         raise ValueError(f"tables nested too deep to restore: {sorted(too_deep)}")
     summary = []
-    for name in sorted(names, key=lambda n: (order[n], n)):
+    for name in load_order(names, [(r.table_name, r.linked_table) for r in links.collect()]):
         rows = spark.read.format(AVRO).load(f"{export_dir}/{name}")
         key = list(keys.get(name, []))
-        restored = rows.dropDuplicates(key) if key else rows
+        if key and rows.groupBy(*key).count().where("count > 1").limit(1).count():
+            raise ValueError(f"the key of {name} repeats")
         seen = Observation(f"import_{name}")
-        restored.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             f"{_uri(out_dir.rstrip('/'))}/{name}")
         summary.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(summary, "table_name STRING, row_count BIGINT")

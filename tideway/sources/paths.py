@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 
 def as_uri(path: str) -> str:
-    """A URI both Spark and Arrow file systems accept (plain paths are local)."""
+    """A URI that Spark and Arrow file systems accept; plain paths are local and may hold any character."""
     if "://" in path:
-        return path
-    if path.startswith("file:"):
-        return "file:///" + path[len("file:"):].lstrip("/")
-    return f"file://{path}"
+        return path.replace(" ", "%20")
+    return "file://" + quote("/" + path.removeprefix("file:").lstrip("/"))
