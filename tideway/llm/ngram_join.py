@@ -8,6 +8,11 @@ signature, and only documents with a common signature are candidates.
 Candidates then pass two tests.  A parity sketch of a few bits per n-gram
 gives a lower bound on how many n-grams differ and refutes most of them.  The
 others are compared in full.
+
+Copies with small edits share most of their signatures, so a large group of
+them fills many large buckets.  Each member is therefore first compared with
+one pivot of its buckets.  Members that such links hold together need no other
+comparison among themselves, and a bucket with no one else in it is done.
 """
 
 from __future__ import annotations
@@ -125,9 +130,9 @@ def _signed(docs: DataFrame, text: str, n: int, least: float) -> DataFrame:
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of each small bucket; (signature, a) for the members of large ones.  Rows come in order."""
+    """Pairs (a, b) of each small bucket; (signature, a, b) for member a and pivot b of large ones.  Rows come in order."""
     sign = node = np.zeros(0, np.int64)
-    large = None  # the signature whose bucket is known to be large
+    large = pivot = None  # signature and smallest node of the last bucket that is known to be large
     for batch in _with_end(batches):
         if batch is not None:
             sign = np.concatenate((sign, batch.column(0).to_numpy()))
@@ -143,8 +148,13 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         edge = np.flatnonzero(np.concatenate(([True], now[1:] != now[:-1]))) if stop else np.zeros(0, np.int64)
         count = np.diff(np.append(edge, stop))
         wide = np.repeat((count > BUCKET) | (now[edge] == large if large is not None else False), count)
+        pivots = members[edge]
+        if stop and now[0] == large:
+            pivots[0] = pivot
+        pivots = np.repeat(pivots, count)
         if wide.any():
-            large = now[np.flatnonzero(wide)[-1]]
+            last = np.flatnonzero(wide)[-1]
+            large, pivot = now[last], pivots[last]
         a, b = [], []
         small, ids = now[~wide], members[~wide]
         for gap in range(1, BUCKET):
@@ -156,7 +166,7 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
         yield pa.RecordBatch.from_arrays(
             [pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(now[wide])]), pa.array(np.concatenate((a, members[wide]))),
-             pa.concat_arrays([pa.array(b), pa.nulls(int(wide.sum()), pa.int64())])], ["signature", "a", "b"])
+             pa.array(np.concatenate((b, pivots[wide])))], ["signature", "a", "b"])
         sign, node = sign[stop:], node[stop:]
 
 
@@ -181,15 +191,15 @@ def _near_by_sketch(least: float):
 
 def _near_in_tiles(least: float):
     def near(part: pd.DataFrame) -> pd.DataFrame:
-        """Links that lead from each node to the smallest one that its sketch may be close to."""
+        """Links that hold nodes of different groups together whose sketches may be close."""
         width = part["sketch"].map(len).min()
         bits = np.stack([np.unpackbits(_fold(np.frombuffer(x, np.uint8), width)) for x in part["sketch"]]).astype(np.float32)
-        sums, sizes = bits.sum(axis=1), part["size"].to_numpy()
+        sums, sizes, group = bits.sum(axis=1), part["size"].to_numpy(), part["held"].to_numpy()
         root = np.arange(len(bits))
         for at in range(0, len(bits), 256):  # some rows at a time against all
             now = slice(at, at + 256)
             apart = sums[now, None] + sums - 2 * (bits[now] @ bits.T)
-            i, j = np.nonzero(apart <= _most_apart(sizes[now, None], sizes, least))
+            i, j = np.nonzero((apart <= _most_apart(sizes[now, None], sizes, least)) & (group[now, None] != group))
             root = local_roots(len(bits), np.concatenate((i + at, np.arange(len(bits)))), np.concatenate((j, root)))
         node = part["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[root]}).query("a != b")
@@ -260,6 +270,31 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, key: str, text: str, n: int) ->
     return wanted.join(found, "doc").drop("doc")
 
 
+def _pivot_links(docs: DataFrame, nodes: DataFrame, members: DataFrame, key: str, text: str, n: int, least: float) -> DataFrame:
+    """True links between members of large buckets and the pivot that each shares most buckets with: (a, b)."""
+    shared = members.filter("a != b").groupBy("a", "b").count()
+    stars = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc"), "node")
+    sets = _sets_of(docs, wanted, key, text, n).checkpoint()
+    # A pivot may have any number of members: its set is repeated once for each lot of them.
+    lots = stars.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("int").alias("lots"))
+    pivots = (lots.join(sets.withColumnRenamed("node", "b"), "b")
+              .select("b", "lots", F.col("grams").alias("grams_b"), F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot")))
+    placed = stars.join(lots, "b").withColumn("lot", F.pmod(F.xxhash64("a"), "lots").cast("int")).drop("lots")
+    pairs = placed.join(sets.withColumnRenamed("node", "a"), "a").join(pivots, ["b", "lot"])
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            true = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                true.append(100 * both >= 100 * least * (len(x) + len(y) - both) - 1e-6)
+            yield batch.select(["a", "b"]).filter(pa.array(true, pa.bool_()))
+
+    return pairs.select("a", "b", "grams", "grams_b").mapInArrow(linked, "a long, b long")
+
+
 def link_documents(docs: DataFrame, least: float = 0.8, n: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents with similar n-gram sets: (key, n_shingles, component_id).
 
@@ -278,11 +313,22 @@ def link_documents(docs: DataFrame, least: float = 0.8, n: int = 5, key: str = "
     nodes = nodes.checkpoint()
     buckets = (_signed(docs, text, n, least).repartition("signature").sortWithinPartitions("signature", "node")
                .mapInArrow(_bucket_pairs, "signature long, a long, b long").checkpoint())
-    sides = [nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"]
-    pairs = (buckets.filter("b is not null").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+    members = buckets.filter("signature is not null").distinct()
+    stars = _pivot_links(docs, nodes, members, key, text, n, least).checkpoint()
+    held = connected_components(stars).select(F.col("id").alias("node"), F.col("component").alias("held"))
+    nodes = nodes.join(held, "node", "left").withColumn("held", F.coalesce("held", "node")).checkpoint()
+    sides = [nodes.select(*(F.col(c).alias(c if c == "node" else f"{c}_{s}") for c in ("node", "size", "sketch", "held")))
+             .withColumnRenamed("node", s) for s in "ab"]
+    pairs = (buckets.filter("signature is null").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+             .filter("held_a != held_b")
              .select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(_near_by_sketch(least), "a long, b long"))
-    large = buckets.filter("b is null").select("signature", F.col("a").alias("node")).distinct()
-    tiles = tile_pairs(large.join(nodes.drop("doc"), "node"), ["signature"], "node", SKETCH_TILE)
+    # The signatures of a node travel as one row; only buckets that hold several groups are left to compare.
+    signed = (members.groupBy(F.col("a").alias("node")).agg(F.collect_list("signature").alias("signatures"))
+              .join(nodes.select("node", "held"), "node").checkpoint())
+    signed = signed.select(F.explode("signatures").alias("signature"), "node", "held")
+    mixed = signed.groupBy("signature").agg(F.min("held").alias("low"), F.max("held").alias("high")).filter("low != high")
+    mixed = signed.drop("held").join(mixed.select("signature"), "signature")
+    tiles = tile_pairs(mixed.join(nodes.drop("doc"), "node"), ["signature"], "node", SKETCH_TILE)
     more = tiles.groupBy("signature", "i", "j").applyInPandas(_near_in_tiles(least), "a long, b long")
     near = connected_components(pairs.unionByName(more)).withColumnRenamed("id", "node").checkpoint()
     sets = _sets_of(docs, near.join(nodes.select("node", "doc"), "node"), key, text, n)
@@ -291,7 +337,7 @@ def link_documents(docs: DataFrame, least: float = 0.8, n: int = 5, key: str = "
     lots = F.greatest(F.lit(1), F.lit(near.count() // TILE))
     placed = placed.withColumn("_lot", F.when(F.col("j") > 0, F.col("component")).otherwise(F.pmod("_lot", lots)))
     links = placed.groupBy("_lot", "i", "j").applyInPandas(_linked(least), "a long, b long")
-    groups = connected_components(links).withColumnRenamed("id", "node")
+    groups = connected_components(links.unionByName(stars)).withColumnRenamed("id", "node")
     joined = known.select("doc", "size", "node").join(groups, "node", "left")
     joined = joined.withColumn("group", F.when(F.col("size") > 0, F.coalesce("component", "node")))
     smallest = joined.filter("group is not null").groupBy("group").agg(F.min("doc").alias("first"))
