@@ -77,6 +77,24 @@ def windowed(df: DataFrame, ts: str, duration: str = "5 minutes") -> DataFrame:
     )
 
 
+def replica_findings(replica: DataFrame, latest: DataFrame) -> DataFrame:
+    """Accounts whose replica row disagrees with their newest change: (account_id, finding, lag_seconds).
+
+    ``missing``: a live account has no row.  ``stale``: its row is older than
+    the change.  ``undeleted``: the row of a deleted account is still there
+    and not newer than the delete.  ``latest`` holds the newest change of each
+    account as (account_id, source_seconds, deleted).
+    """
+    rows = replica.select("account_id", F.unix_micros("_metadata_timestamp").alias("_at"), F.lit(True).alias("_there"))
+    both = latest.join(rows, "account_id", "left")
+    behind = F.col("source_seconds") * 1_000_000 - F.col("_at")
+    finding = (F.when(F.col("_there").isNull(), F.when(~F.col("deleted"), "missing"))
+               .when(~F.col("deleted") & (behind > 0), "stale")
+               .when(F.col("deleted") & (behind >= 0), "undeleted"))
+    return both.select("account_id", finding.alias("finding"), F.floor(behind / 1_000_000).alias("lag_seconds")).where(
+        "finding is not null")
+
+
 def document_history(events: DataFrame) -> DataFrame:
     """Append-only documents of change events with lower-cased field names.
 

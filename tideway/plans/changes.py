@@ -28,7 +28,10 @@ from tideway.operators.changes import (
     retain_recent,
     source_type,
 )
-from tideway.session import use_utc
+from tideway.operators.deadletters import failed_changes
+from tideway.session import checkpoint_root, scratch_dir, use_utc
+from tideway.sinks.files import write_time_partitioned
+from tideway.sinks.folders import write_lines
 from tideway.sources.tables import read_table
 
 # Source objects of the shop database and the replica tables they feed.
@@ -125,16 +128,37 @@ def replication_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.lag_percentiles(_events(spark, tables_dir))
 
 
-def time_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per ``year=/month=/day=`` folder of the commit time."""
-    return reports.partition_counts(_events(spark, tables_dir), "source_timestamp", "day")
+def time_partitioned_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write change records into ``year=/month=/day=`` folders of their commit time; returns the rows of each."""
+    out_dir = out_dir or scratch_dir(spark, "partitioned") + "/changes"
+    return write_time_partitioned(_events(spark, tables_dir), "source_timestamp", out_dir, "day")
 
 
-def change_records_to_windowed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-minute commit-time window and folder of every change record."""
-    return reports.windowed(_events(spark, tables_dir), "source_timestamp").select(
-        "uuid", "window_start", "window_end", "directory"
-    )
+def change_records_to_windowed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write change records as JSON lines into the folder of their five-minute
+    commit-time window; returns window and folder of each."""
+    events = _events(spark, tables_dir)
+    framed = reports.windowed(events, "source_timestamp")
+    write_lines(framed, "directory", F.to_json(F.struct(*events.columns)), out_dir or scratch_dir(spark, "windows"))
+    return framed.select("uuid", "window_start", "window_end", "directory")
+
+
+def failed_changes_to_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write events that cannot be replicated, with their errors, to one-minute
+    dead-letter folders: ``retry`` for unreadable payloads, ``severe`` for
+    values that do not convert.  Returns one row for each line."""
+    errors = coerce_changes_to_target(spark, tables_dir).select("uuid", "error")
+    checkpoint_root(spark)
+    failed = failed_changes(_events(spark, tables_dir), errors).checkpoint()
+    write_lines(failed, "directory", "line", out_dir or scratch_dir(spark, "dead-letters"))
+    return failed.drop("line")
+
+
+def replica_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that are missing, stale or undeleted in the replica, by their newest captured change."""
+    latest = latest_change_per_key(spark, tables_dir).where("object = 'shop_accounts'").select(
+        F.col("row_key").try_cast("bigint").alias("account_id"), "source_seconds", "deleted")
+    return reports.replica_findings(read_table(spark, tables_dir, "replica_accounts"), latest.where("account_id is not null"))
 
 
 def changes_to_document_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from tideway.operators import envelopes as env
 from tideway.operators import messages as msg
 from tideway.operators.change_apply import prior_max
 from tideway.operators.udf import try_map_text
-from tideway.session import use_utc
+from tideway.session import scratch_dir, use_utc
+from tideway.sinks.folders import write_lines
 from tideway.sources.tables import read_table
 
 
@@ -48,9 +49,13 @@ def filter_messages_by_attribute(spark: SparkSession, tables_dir: str, key: str
     return kept.select("message_id", "data")
 
 
-def messages_to_windowed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive records of messages with their five-minute window folder."""
-    return msg.archive_records(_messages(spark, tables_dir))
+def messages_to_windowed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write archive records of messages (payload in base64, attributes, time) as
+    JSON lines into their five-minute window folder; returns the records."""
+    records = msg.archive_records(_messages(spark, tables_dir))
+    line = F.to_json(F.struct("message", "attributes", "timestamp_ms"))
+    write_lines(records, "directory", line, out_dir or scratch_dir(spark, "windows"))
+    return records
 
 
 def messages_to_log_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,9 +175,13 @@ def broker_dead_letters(spark: SparkSession, tables_dir: str, topics: tuple[str,
     return brk.record_dead_letters(brk.parse_quotes(_records(spark, tables_dir), list(topics)))
 
 
-def broker_to_windowed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key-value archive records of broker records in five-minute windows."""
-    return brk.archive_records(_records(spark, tables_dir))
+def broker_to_windowed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write key-value archive records of broker records as JSON lines into the
+    folder of their five-minute window; returns the records."""
+    records = brk.archive_records(_records(spark, tables_dir))
+    line = F.to_json(F.struct("message", F.struct(F.col("attr_key").alias("key")).alias("attributes"), "timestamp_ms"))
+    write_lines(records, F.date_format("window_end", "yyyy/MM/dd/HH/mm"), line, out_dir or scratch_dir(spark, "windows"))
+    return records
 
 
 def broker_to_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
