@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tideway.llm.components import connected_components, local_roots
 from tideway.llm.hash_filter import build_filter, may_hold
-from tideway.llm.tiles import tile_pairs
+from tideway.llm.tiles import spread_tiles, tile_count, tile_pairs
 from tideway.llm.words import hash_ngrams, hash_words, mix, text_bytes
 from tideway.session import checkpoint_root
 
@@ -175,6 +175,14 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _with_sketches(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) with size and sketch of both."""
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b")
+
+
 def _near_by_sketch(least: float):
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,15 +281,16 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, key: str, text: str, n: int) ->
 def _pivot_links(docs: DataFrame, nodes: DataFrame, members: DataFrame, key: str, text: str, n: int, least: float) -> DataFrame:
     """True links between members of large buckets and the pivot that each shares most buckets with: (a, b)."""
     shared = members.filter("a != b").groupBy("a", "b").count()
-    stars = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
-    wanted = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc"), "node")
-    sets = _sets_of(docs, wanted, key, text, n).checkpoint()
+    stars = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    stars = _with_sketches(stars, nodes).mapInArrow(_near_by_sketch(least), "a long, b long").checkpoint()
     # A pivot may have any number of members: its set is repeated once for each lot of them.
     lots = stars.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("int").alias("lots"))
-    pivots = (lots.join(sets.withColumnRenamed("node", "b"), "b")
-              .select("b", "lots", F.col("grams").alias("grams_b"), F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot")))
-    placed = stars.join(lots, "b").withColumn("lot", F.pmod(F.xxhash64("a"), "lots").cast("int")).drop("lots")
-    pairs = placed.join(sets.withColumnRenamed("node", "a"), "a").join(pivots, ["b", "lot"])
+    placed = stars.join(lots, "b").select("a", "b", F.pmod(F.xxhash64("a"), "lots").cast("int").alias("lot"))
+    names = nodes.select("node", "doc")
+    sets = _sets_of(docs, placed.join(names.withColumnRenamed("node", "a"), "a"), key, text, n)
+    pivots = _sets_of(docs, lots.join(names.withColumnRenamed("node", "b"), "b"), key, text, n)
+    pivots = pivots.select("b", F.col("grams").alias("grams_b"), F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"))
+    pairs = sets.join(pivots, ["b", "lot"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -316,19 +325,18 @@ def link_documents(docs: DataFrame, least: float = 0.8, n: int = 5, key: str = "
     members = buckets.filter("signature is not null").distinct()
     stars = _pivot_links(docs, nodes, members, key, text, n, least).checkpoint()
     held = connected_components(stars).select(F.col("id").alias("node"), F.col("component").alias("held"))
-    nodes = nodes.join(held, "node", "left").withColumn("held", F.coalesce("held", "node")).checkpoint()
-    sides = [nodes.select(*(F.col(c).alias(c if c == "node" else f"{c}_{s}") for c in ("node", "size", "sketch", "held")))
-             .withColumnRenamed("node", s) for s in "ab"]
-    pairs = (buckets.filter("signature is null").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
-             .filter("held_a != held_b")
-             .select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(_near_by_sketch(least), "a long, b long"))
+    pairs = buckets.filter("signature is null").select("a", "b").distinct()
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("node").alias(side), F.col("held").alias(f"held_{side}")), side, "left")
+    pairs = pairs.filter("coalesce(held_a, a) != coalesce(held_b, b)").select("a", "b")
+    pairs = _with_sketches(pairs, nodes).mapInArrow(_near_by_sketch(least), "a long, b long")
     # The signatures of a node travel as one row; only buckets that hold several groups are left to compare.
     signed = (members.groupBy(F.col("a").alias("node")).agg(F.collect_list("signature").alias("signatures"))
-              .join(nodes.select("node", "held"), "node").checkpoint())
+              .join(held, "node", "left").withColumn("held", F.coalesce("held", "node")).checkpoint())
     signed = signed.select(F.explode("signatures").alias("signature"), "node", "held")
-    mixed = signed.groupBy("signature").agg(F.min("held").alias("low"), F.max("held").alias("high")).filter("low != high")
-    mixed = signed.drop("held").join(mixed.select("signature"), "signature")
-    tiles = tile_pairs(mixed.join(nodes.drop("doc"), "node"), ["signature"], "node", SKETCH_TILE)
+    mixed = (signed.groupBy("signature").agg(F.min("held").alias("low"), F.max("held").alias("high"), tile_count(SKETCH_TILE))
+             .filter("low != high").drop("low", "high"))
+    tiles = spread_tiles(signed.join(mixed, "signature").join(nodes.drop("doc"), "node"), "node")
     more = tiles.groupBy("signature", "i", "j").applyInPandas(_near_in_tiles(least), "a long, b long")
     near = connected_components(pairs.unionByName(more)).withColumnRenamed("id", "node").checkpoint()
     sets = _sets_of(docs, near.join(nodes.select("node", "doc"), "node"), key, text, n)
