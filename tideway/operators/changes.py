@@ -101,7 +101,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column,
                    columns: Sequence[str]) -> DataFrame:
     """Top one row per key by ``order`` (largest wins), as ``keys + columns``.
 
-    A single hash aggregation with map-side partial aggregation; repeated
+    A single aggregation with map-side partial aggregation; repeated
     copies of a row are harmless because they carry equal values.
     """
     picked = F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_w")

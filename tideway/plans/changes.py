@@ -2,8 +2,8 @@
 account replica (``replica_accounts``).
 
 Each function takes a session and the folder holding the tables and returns
-the job's result as a DataFrame; writing it is left to the caller or to the
-sinks in :mod:`tideway.sinks`.
+the job's result as a DataFrame.  Jobs that write files take ``out_dir``; without
+it they write to a new folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
