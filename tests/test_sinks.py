@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tideway.plans import files
 from tideway.sinks import files as sinks
 from tideway.sources.tables import read_table
 
@@ -38,3 +39,10 @@ def test_windowed_folders(spark, scratch):
     sinks.write_windowed(df, "t", scratch)
     back = {r.k: (r.h, r["min"]) for r in spark.read.json(scratch).collect()}
     assert back == {"x": (10, 5), "y": (10, 10)}
+
+
+def test_converted_lines_and_errors_split_the_input(spark, sf001, scratch):
+    converted = files.convert_csv_to_parquet(spark, sf001, f"{scratch}/products")
+    lines = files._positional_products(spark, sf001).count()
+    assert spark.read.parquet(f"{scratch}/products").count() == converted.count() > 0
+    assert converted.count() + files.convert_csv_errors(spark, sf001).count() == lines
