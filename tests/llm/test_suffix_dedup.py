@@ -44,3 +44,27 @@ def test_matches_a_plain_scan(spark, length, seed):
     want = _plain(texts, length)
     assert {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in want.items()} and got == want
     assert suffix_dedup.remove_repeats(df.limit(0), length).count() == 0
+
+
+def test_common_anchors_are_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line = some(60)
+    texts = {n: some(rng.randrange(80, 120)) + line + rng.choice(["", "the same end of many texts " * 3]) + some(100) for n in range(400)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    sort, largest = suffix_dedup._sorted_contexts, spark.sparkContext.accumulator(0)
+
+    def counted(length):
+        def found(batches):
+            seen = {}
+            for batch in batches:
+                for anchor in batch.column(0).to_pylist():
+                    seen[anchor] = seen.get(anchor, 0) + 1
+                yield from sort(length)(iter([batch]))
+            largest.add(sum(n > 50 for n in seen.values()))
+        return found
+
+    monkeypatch.setattr(suffix_dedup, "_sorted_contexts", counted)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.remove_repeats(df, most=50).collect()}
+    assert got == _plain(texts, 100) and sum(n for _, n, *_ in got.values()) > 0
+    assert largest.value == 0

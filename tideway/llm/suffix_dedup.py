@@ -7,10 +7,14 @@ of its windows at once.  Where surroundings differ, the suffixes that start at
 equal anchors are sorted.  Two suffixes are compared by a binary search over
 prefix hashes for the length that they share, and that length is then verified
 on the bytes.
+
+An anchor with more surroundings than a task can sort is left to a digest of
+each window, whose earliest place is found by an aggregation.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -302,23 +306,60 @@ def _sorted_contexts(length: int, most: int = 20_000):
     return found
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _windows(contexts: DataFrame, length: int) -> DataFrame:
+    """A digest of every window in the contexts: (digest, doc, first)."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                first, size = (part.column(k).to_numpy() for k in (1, 2))
+                row = np.repeat(np.arange(len(size)), size)
+                start = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+                digests = [hashlib.blake2b(data[k: k + length], digest_size=16).digest()
+                           for data, n in zip(part.column(3).to_pylist(), size.tolist()) for k in range(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests, pa.binary()), part.column(0).take(pa.array(row)), pa.array((first[row] + start).astype(np.int32))],
+                    ["digest", "doc", "first"])
+
+    return contexts.select("doc", "first", "size", "text").mapInArrow(
+        found, f"digest binary, doc {dict(contexts.dtypes)['doc']}, first int")
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """Windows that have an equal one before them: (doc, first, size)."""
+    earliest = (windows.groupBy("digest").agg(F.min(F.struct("doc", "first")).alias("earliest"), F.count("*").alias("n"))
+                .filter("n > 1").select("digest", "earliest"))
+    return (windows.join(earliest, "digest").filter(F.struct("doc", "first") > F.col("earliest"))
+            .select("doc", "first", F.lit(1).alias("size")))
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text", most: int = 50_000) -> DataFrame:
     """Each document without the bytes that repeat earlier ones: (key, n_bytes, n_removed, n_spans, kept).
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     earlier: in a document with a smaller key, or further up in the same one.
     Strings are judged on the input.  ``kept`` holds the remaining bytes.  A
     null text counts as empty; shorter texts stay whole.  Keys must be unique
-    and not null.
+    and not null.  Up to ``most`` different surroundings of an anchor are sorted
+    in one task; those of a more common anchor are spread over all tasks.
     """
     checkpoint_root(docs.sparkSession)
     kind = dict(docs.dtypes)[key]
     order = ["anchor", "around", "doc", "first"]
     judged = (_anchored(docs, key, text, length).repartition("anchor").sortWithinPartitions(*order)
               .mapInArrow(_settle, f"anchor long, around long, doc {kind}, first int, size int, open tinyint").checkpoint())
-    contexts = _contexts(docs, judged.filter("open = 1"), key, text, length)
+    open_ = judged.filter("open = 1")
+    common = open_.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > most).select("anchor").checkpoint()
+    spread = not common.isEmpty()
+    few = open_.join(F.broadcast(common), "anchor", "left_anti") if spread else open_
+    contexts = _contexts(docs, few, key, text, length)
+    if spread:  # the filter may bring some of them along
+        contexts = contexts.join(F.broadcast(common), "anchor", "left_anti").select(*contexts.columns)
     more = (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc", "first")
             .mapInArrow(_sorted_contexts(length), f"doc {kind}, first int, size int"))
+    if spread:
+        around = _contexts(docs, open_.join(F.broadcast(common), "anchor", "left_semi"), key, text, length)
+        more = more.unionByName(_later_windows(_windows(around, length).checkpoint()))
     spans = (judged.filter("open = 0").select("doc", "first", "size").unionByName(more)
              .groupBy("doc").agg(F.collect_list(F.struct("first", "size")).alias("spans")).checkpoint())
     held = docs.sparkSession.sparkContext.broadcast(build_filter(spans.select(F.xxhash64("doc").alias("h")), "h"))
