@@ -6,10 +6,12 @@ whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm import chat_format, decontamination, embedding_dedup, mixing, ngram_join, secret_scan, sharding, suffix_dedup, toxicity, url_filter
+from tideway.llm import chat_format, decontamination, embedding_dedup, merkle, mixing, neighbours, ngram_join, secret_scan, sharding, suffix_dedup, toxicity, url_filter, whitening
 from tideway.sources.tables import read_table
 
 #: Weights of the sources, in their order, again and again.
@@ -91,3 +93,43 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and proof of every document under one root, tried on copies of which every third is in lower case."""
+    docs = read_table(spark, tables_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(changed, leaf(lower)).alias("seen"))
+    folded = merkle.fold_proof(F.coalesce("row.seen", "row.leaf"), F.col("proof"))
+    return merkle.prove_rows(leaves, "lang", "doc_id", "leaf").select(
+        "row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sound vector along the eight leading components of all of them.
+
+    Entries are counted in steps of 1/1024.  ``deviation`` is null where it
+    does not fit into 64 bits.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding").filter(
+        F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False))))
+    steps = F.transform("embedding", lambda c: F.floor(F.lit(1024) * c.cast("double")) + 100000)
+    vectors = vectors.select("vec_id", steps.alias("vector"))
+    fit = whitening.fit_whitening(vectors)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*map(F.lit, fit.explained.tolist()))
+    return whitening.whiten_rows(vectors, fit).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    return neighbours.find_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
