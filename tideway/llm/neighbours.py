@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tideway.llm.tiles import tile_count
 from tideway.session import checkpoint_root
 
 #: Distinct vectors that the partitions are learnt from, and the size of a part among them.
@@ -72,10 +71,10 @@ def nearest(queries: np.ndarray, rows: np.ndarray, count: int) -> Iterator[tuple
 def neighbour_graph(x: np.ndarray, count: int) -> np.ndarray:
     """Positions of the ``count`` nearest other rows of each row."""
     sizes, out = (x * x).sum(axis=1), np.zeros((len(x), count), dtype=np.int64)
-    for at in range(0, len(x), 1024):
-        rough = sizes - 2 * x[at: at + 1024] @ x.T
+    for at in range(0, len(x), 256):
+        rough = sizes - 2 * x[at: at + 256] @ x.T
         rough[np.arange(len(rough)), np.arange(at, at + len(rough))] = np.inf
-        out[at: at + 1024] = np.argpartition(rough, count - 1, axis=1)[:, :count]
+        out[at: at + 256] = np.argpartition(rough, count - 1, axis=1)[:, :count]
     return out
 
 
@@ -172,12 +171,17 @@ def _search(queries: DataFrame, rows: DataFrame, count: int, tile: int) -> DataF
     A task compares one tile of queries with one tile of rows of a part, so a
     part may hold any share of all rows.
     """
-    tiles = (rows.groupBy("part").agg(tile_count(tile)).withColumnRenamed("_tiles", "row_tiles")
-             .join(queries.groupBy("part").agg(tile_count(tile)).withColumnRenamed("_tiles", "query_tiles"), "part"))
+    def tiles(side: DataFrame) -> Column:
+        """Number of tiles of a row's part; there are few parts, as they are learnt from a bounded sample."""
+        sizes = {r["part"]: r["count"] for r in side.groupBy("part").count().collect()}
+        return F.get(F.array(*[F.lit(-(-sizes.get(part, 0) // tile)) for part in range(max(sizes, default=0) + 1)]), F.col("part"))
+
+    both = {"query": tiles(queries), "row": tiles(rows)}
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(tiles, "part").withColumn(own, F.pmod(F.xxhash64("rep"), f"{own}_tiles").cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))).select(
+        placed = side.withColumn(own, F.pmod(F.xxhash64("rep"), both[own]).cast("int"))
+        others = F.filter(F.sequence(F.lit(0), F.coalesce(both[other], F.lit(0))), lambda i: i < both[other])
+        return placed.withColumn(other, F.explode(others)).select(
             *[F.col(c).alias(c) for c in ("part", "query", "row", "rep", "vector")])  # own names for each side
 
     def compare(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
