@@ -10,27 +10,24 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_text_map(text: Column | str) -> Column:
     """Top-level keys of a JSON object as ``MAP<STRING,STRING>``.
 
     Nested objects and arrays come back as their JSON text, scalars as text.
-    NULL when the text is not a JSON object (arrays, scalars, truncated or
-    empty input), which makes this the test for "payload is an object".
-    """
-    return F.from_json(col_of(text), "MAP<STRING,STRING>")
-
-
-def strict_json_object(text: Column | str) -> Column:
-    """True for text that is one JSON object and nothing else.
-
-    Single quotes, text after the object and repeated keys are not accepted.
+    NULL when the text is not exactly one JSON object (arrays, scalars,
+    truncated or empty input, single quotes, more text after the object),
+    which makes this the one test for "payload is an object".
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
-    keys = F.try_parse_json(col_of(text)).try_cast("map<string,variant>")
-    return F.coalesce((F.size(alone.try_cast("array<variant>")) == 1) & keys.isNotNull(), F.lit(False))
+    # Text after an object would go unnoticed; within a list, an empty object behind it must come back as the second element.
+    parsed = F.from_json(F.concat(F.lit("["), col_of(text), F.lit(",{}]")), "ARRAY<MAP<STRING,STRING>>", STRICT)
+    return F.get(F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
 
 
 def is_json_object(text: Column | str) -> Column:
+    """True for text that is one JSON object and nothing else."""
     return json_text_map(text).isNotNull()
 
 
@@ -39,10 +36,6 @@ def json_value(text_map: Column, key: str) -> Column:
     return F.try_element_at(text_map, F.lit(key))
 
 
-def has_key(text_map: Column, key: str) -> Column:
-    return F.array_contains(F.map_keys(text_map), F.lit(key))
-
-
 def utf8_text(data: Column | str) -> Column:
     """Binary payload as text when it is valid UTF-8, else NULL."""
     raw = col_of(data).cast("string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.json import json_text_map, strict_json_object, utf8_replacing, utf8_text
+from tideway.functions.json import json_text_map, utf8_replacing, utf8_text
 
 _DOCUMENT = "map<string,variant>"
 LOG_RECORD_DDL = (
@@ -22,7 +22,7 @@ def with_text(messages: DataFrame, data: str = "data") -> DataFrame:
     """Adds ``text`` (UTF-8 payload, NULL when invalid) and ``doc`` (its
     top-level JSON keys as text, NULL unless a JSON object)."""
     return messages.withColumn("text", utf8_text(data)).withColumn(
-        "doc", F.when(strict_json_object("text"), json_text_map("text")))
+        "doc", json_text_map("text"))
 
 
 def parse_failure(data: str = "data") -> Column:

@@ -32,7 +32,8 @@ from tideway.operators.deadletters import failed_changes
 from tideway.session import checkpoint_root, scratch_dir, use_utc
 from tideway.sinks.files import write_time_partitioned
 from tideway.sinks.folders import write_lines
-from tideway.sources.tables import read_table
+from tideway.sources.tables import read_table, stream_table
+from tideway.streaming import tables
 
 # Source objects of the shop database and the replica tables they feed.
 TABLE_OF_OBJECT = {"shop_accounts": "accounts", "shop_carts": "carts", "FIN_LEDGER": "ledger"}
@@ -67,6 +68,17 @@ def change_files_to_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replica_after_changes(replica, events)
 
 
+def replicate_all_tables(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the changes of every captured table into its own log and replica
+    below ``state_dir``, where a later run goes on; returns all replicas, one
+    row for each key and field that holds a value."""
+    use_utc(spark)
+    state_dir = state_dir or scratch_dir(spark, "replicas")
+    changes = stream_table(spark, tables_dir, "change_events", maxFilesPerTrigger=100)
+    tables.start(changes, state_dir).awaitTermination()
+    return tables.replica_values(spark, state_dir)
+
+
 def latest_change_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest change per source table and primary key."""
     return latest_changes(_events(spark, tables_dir))

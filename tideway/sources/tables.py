@@ -14,5 +14,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    return read_table(spark, tables_dir, name).schema
+def stream_table(spark: SparkSession, tables_dir: str, name: str, **options: str | int) -> DataFrame:
+    """The files of one table as a stream, whether it is a folder or a single file."""
+    path = f"{tables_dir.rstrip('/')}/{name}[.]parquet"  # a pattern may name a file, a plain stream path only a folder
+    return spark.readStream.schema(read_table(spark, tables_dir, name).schema).options(**options).parquet(path)
