@@ -18,7 +18,8 @@ from tideway.operators.change_apply import prior_max
 from tideway.operators.udf import try_map_text
 from tideway.session import scratch_dir, use_utc
 from tideway.sinks.folders import write_lines
-from tideway.sources.tables import read_table
+from tideway.sources.tables import read_table, stream_table
+from tideway.streaming import routed
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +43,16 @@ def message_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.dead_letters(_messages(spark, tables_dir))
 
 
+def messages_to_routed_tables(spark: SparkSession, tables_dir: str, template: str = "logs_{service}",
+                              state_dir: str | None = None) -> DataFrame:
+    """Stream JSON messages of many kinds into one table for each kind below
+    ``state_dir``; returns how far each column of each table is filled."""
+    use_utc(spark)
+    state_dir = state_dir or scratch_dir(spark, "routed")
+    routed.start(stream_table(spark, tables_dir, "messages", maxFilesPerTrigger=100), template, state_dir).awaitTermination()
+    return routed.filled_columns(spark, state_dir)
+
+
 def filter_messages_by_attribute(spark: SparkSession, tables_dir: str, key: str | None = "event_type",
                                  pattern: str | None = "log|audit") -> DataFrame:
     """Messages relayed because their attribute fully matches a pattern."""

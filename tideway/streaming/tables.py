@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from urllib.parse import quote
@@ -63,14 +64,35 @@ def last_commit(spark: SparkSession, state_dir: str) -> Commit:
     return Commit(**json.loads(commits.filter(F.col("batch") == newest).first()["state"]))
 
 
-def _folder(state_dir: str, kind: str, table: str) -> str:
+def commit(spark: SparkSession, state: Commit, batch: int, state_dir: str) -> None:
+    """Make a batch visible, after all else is written."""
+    state.batch = batch
+    spark.createDataFrame([(batch, json.dumps(asdict(state)))], "batch long, state string").coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")
+
+
+def at_once(write: Callable[..., None], tables: Sequence[tuple]) -> None:
+    """Write several tables at a time, as one small table leaves most of a cluster idle; the first failure is raised."""
+    with ThreadPoolExecutor(8) as pool:
+        for done in [pool.submit(write, *table) for table in tables]:
+            done.result()
+
+
+def table_folder(state_dir: str, kind: str, table: str) -> str:
     return f"{state_dir}/{kind}/{quote(table, safe=' ')}"
 
 
-def _widen(columns: dict[str, str], fields: Sequence[str]) -> None:
-    """Give each new field a column.  Names that a warehouse takes for the same one are told apart by a number."""
+def widen(columns: dict[str, str], fields: Sequence[str], merge_case: bool = False) -> None:
+    """Give each new field a column.
+
+    Names that a warehouse takes for the same one are told apart by a number;
+    with ``merge_case`` fields that differ only in case share a column.
+    """
     taken = {c.lower() for c in columns.values()}
     for name in sorted(set(fields) - columns.keys()):
+        same = [column for other, column in columns.items() if merge_case and other.lower() == name.lower()]
+        if same:
+            columns[name] = same[0]
+            continue
         plain = re.sub(r"\W", "_", name).lstrip("_") or "field"
         column, number = plain, 1
         while column.lower() in taken:
@@ -98,15 +120,18 @@ def apply_batch(events: DataFrame, batch: int, state_dir: str, parts: int = PART
     seen = (events.filter(~unread).groupBy("object")
             .agg(F.array_distinct(F.flatten(F.collect_set(F.map_keys("payload_map")))).alias("fields"),
                  F.bool_or(F.size("source_metadata.primary_keys") > 0).alias("keyed")).collect())
-    for table, fields, keyed in seen:  # names of tables and columns only
-        columns = state.columns.setdefault(table, {})
-        _widen(columns, fields)
-        _append_log(events.filter(~unread & (F.col("object") == table)), columns, f"{_folder(state_dir, 'logs', table)}/batch={batch}")
+    for table, fields, _ in seen:  # names of tables and columns only
+        widen(state.columns.setdefault(table, {}), fields)
+
+    def apply(table: str, keyed: bool) -> None:
+        own = events.filter(~unread & (F.col("object") == table))
+        _append_log(own, state.columns[table], f"{table_folder(state_dir, 'logs', table)}/batch={batch}")
         if keyed:
-            _fold(spark, events.filter(~unread & (F.col("object") == table)), table, batch, state_dir, state, parts)
+            _fold(spark, own, table, batch, state_dir, state, parts)
+
+    at_once(apply, [(table, keyed) for table, _, keyed in seen])
     events.unpersist()
-    state.batch = batch
-    spark.createDataFrame([(batch, json.dumps(asdict(state)))], "batch long, state string").coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")
+    commit(spark, state, batch, state_dir)
 
 
 def _append_log(events: DataFrame, columns: dict[str, str], path: str) -> None:
@@ -133,13 +158,13 @@ def _fold(spark: SparkSession, events: DataFrame, table: str, batch: int, state_
                                 [KEY], F.col(ORDER), kept)
     gone = [F.when(~F.col(DELETED), F.col(c)).alias(c) for c in columns.values()]
     (newest.select(KEY, ORDER, DELETED, *gone, part.alias("part")).repartition("part").write.mode("overwrite")
-     .partitionBy("part").parquet(f"{_folder(state_dir, 'replicas', table)}/batch={batch}"))
+     .partitionBy("part").parquet(f"{table_folder(state_dir, 'replicas', table)}/batch={batch}"))
     current.update(dict.fromkeys(touched, batch))
 
 
 def _read_parts(spark: SparkSession, table: str, versions: dict[str, int], state_dir: str, like: DataFrame) -> DataFrame:
     """The named versions of the parts of a replica; columns that a file lacks are null."""
-    paths = [f"{_folder(state_dir, 'replicas', table)}/batch={batch}/part={part}" for part, batch in versions.items()]
+    paths = [f"{table_folder(state_dir, 'replicas', table)}/batch={batch}/part={part}" for part, batch in versions.items()]
     return spark.read.schema(like.schema).parquet(*paths)
 
 
@@ -155,7 +180,7 @@ def read_replica(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
 def read_log(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """All changes of one table up to the last commit, with the batch and the day that brought them."""
     last = last_commit(spark, state_dir).batch
-    return spark.read.option("mergeSchema", "true").parquet(_folder(state_dir, "logs", table)).filter(F.col("batch") <= last)
+    return spark.read.option("mergeSchema", "true").parquet(table_folder(state_dir, "logs", table)).filter(F.col("batch") <= last)
 
 
 def replica_values(spark: SparkSession, state_dir: str) -> DataFrame:
