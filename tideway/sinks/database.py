@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tideway.operators.catalog import link_closure, parent_depths
+from tideway.operators.conform import TargetColumn, conform
 from tideway.sources.paths import as_uri
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -186,3 +187,18 @@ def import_database(spark: SparkSession, export_dir: str, out_dir: str, links: D
             f"{_uri(out_dir.rstrip('/'))}/{name}")
         summary.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(summary, "table_name STRING, row_count BIGINT")
+
+
+def restore_table(spark: SparkSession, export_dir: str, name: str, target: Sequence[TargetColumn], out_dir: str) -> DataFrame:
+    """Restores one exported table into a table whose columns have changed since.
+
+    First every file's checksum is verified and the exported fields are checked
+    against the target's columns; only then rows are appended to ``out_dir``.
+    Every exported row is restored, also if it has no key or repeats.  Returns
+    the table.
+    """
+    if verify_export(spark, export_dir).where(~F.col("ok")).limit(1).count():
+        raise ValueError("export checksum mismatch")
+    rows = conform(spark.read.format(AVRO).load(f"{_uri(export_dir.rstrip('/'))}/{name}"), list(target))
+    rows.write.mode("append").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
