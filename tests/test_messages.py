@@ -101,3 +101,39 @@ def test_broker_watermark_is_running_max_minus_delay(spark):
     base = T - dt.timedelta(seconds=60)
     assert out == {0: base + dt.timedelta(seconds=100), 1: base + dt.timedelta(seconds=100),
                    2: dt.datetime(2026, 9, 1, 12, 4, 0), 5: dt.datetime(2026, 9, 1, 12, 4, 0)}
+
+
+def parts(record):
+    if record.get("fail"):
+        raise RuntimeError("made to fail")
+    return record["parts"]
+
+
+def test_a_function_returns_several_records_or_none_at_all(spark):
+    from pyspark.sql.types import StructType
+
+    from tideway.operators.udf import expand_records
+
+    lines = ['{"parts": [{"a": 1}, {"b": "x"}]}', '{"parts": {"a": 5, "b": null}}', '{"parts": []}', '{"parts": null}',
+             '{"parts": [{"a": 1}, {"a": "not a number"}]}', '{"parts": [{"a": 1}, 7]}', '{"parts": [{"c": 1}]}', '{"fail": true}', "{}", "[1]", '{"parts": [{"a": NaN}]}', None]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "id int, text string")
+    rows = expand_records(df, "text", parts, StructType().add("a", "long").add("b", "string")).collect()
+    out = {r.id: r for r in rows}
+    assert [[tuple(x) for x in out[i].records] for i in range(4)] == [[(1, None), (None, "x")], [(5, None)], [], []]
+    assert all(out[i].records is None and out[i].udf_error and "Traceback" in out[i].udf_trace for i in range(4, 12))
+    assert all(out[i].udf_error is None for i in range(4)) and [r.text for r in sorted(rows)] == lines
+
+
+def test_items_of_carts_equal_their_payloads(spark, sf001, scratch):
+    from tideway.plans.changes import expand_records_with_udf
+    from tideway.sources.tables import read_table
+
+    got = expand_records_with_udf(spark, sf001, dead_letters=f"{scratch}/dead").collect()
+    want, failed = [], 0
+    for r in read_table(spark, sf001, "change_events").filter("object = 'shop_carts'").select("uuid", "payload").collect():
+        try:
+            want += [(r.uuid, at, json.loads(r.payload)["cart_id"], i["sku"], i["qty"]) for at, i in enumerate(json.loads(r.payload)["items"])]
+        except (TypeError, ValueError):
+            failed += 1
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert spark.read.parquet(f"{scratch}/dead").count() == failed > 0

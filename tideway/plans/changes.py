@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideway.functions.changes import row_id_to_long as row_id_number
 from tideway.functions.json import json_text_map
@@ -29,6 +30,7 @@ from tideway.operators.changes import (
     source_type,
 )
 from tideway.operators.deadletters import failed_changes
+from tideway.operators.udf import RecordFn, expand_records
 from tideway.session import checkpoint_root, scratch_dir, use_utc
 from tideway.sinks.files import write_time_partitioned
 from tideway.sinks.folders import write_lines
@@ -178,6 +180,26 @@ def changes_to_document_store(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.document_history(_events(spark, tables_dir)).select("uuid", "collection", "field_names")
 
 
+def cart_items(cart: dict) -> list[dict]:
+    """Example of a user function: the items of a cart, each with its place and the cart's id."""
+    items = cart.get("items")
+    if items is None:
+        return []
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        raise ValueError("items is not a list of objects")
+    return [{"position": at, "cart_id": cart.get("cart_id"), "sku": item.get("sku"), "qty": item.get("qty")} for at, item in enumerate(items)]
+
+
+def expand_records_with_udf(spark: SparkSession, tables_dir: str, fn: RecordFn = cart_items, dead_letters: str | None = None) -> DataFrame:
+    """Cart changes turned into one row for each record that a user function
+    returns; carts it fails on go whole to ``dead_letters``."""
+    carts = _events(spark, tables_dir).filter("object = 'shop_carts'").select("uuid", "payload")
+    returns = StructType().add("position", "integer").add("cart_id", "long").add("sku", "string").add("qty", "long")
+    expanded = expand_records(carts, "payload", fn, returns)
+    expanded.filter("udf_error is not null").drop("records").write.parquet(dead_letters or scratch_dir(spark, "dead-letters") + "/carts")
+    return expanded.select("uuid", F.inline("records"))
+
+
 def _arrival_chunk() -> F.Column:
     return F.date_trunc("hour", "read_timestamp")
 
