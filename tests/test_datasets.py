@@ -7,7 +7,7 @@ from tideway.sinks import datasets
 
 ITEM = StructType().add("sku", "string").add("qty", "long")
 SCHEMA = StructType().add("id", "long", nullable=False).add("name", "string").add("size", "double").add("items", ArrayType(ITEM))
-FILES = {"a/2026/09/one +%20.json": '{"id": 1, "name": "x", "ID": 9, "items": [{"sku": "s", "qty": 2, "other": 0}, {"Sku": "t"}]}\n\n{"id": 1, "name": "x", "size": 3}\n',
+FILES = {"a/2026/09/one's +%20.json": '{"id": 1, "name": "x", "ID": 9, "items": [{"sku": "s", "qty": 2, "other": 0}, {"Sku": "t"}]}\n\n{"id": 1, "name": "x", "size": 3}\n',
          "a/b=1/two{1}.json": '{"id": 2, "name": null, "items": []}\n', "empty.json": "", "notes.txt": "left alone"}
 
 
@@ -25,9 +25,9 @@ def found(folder):
 def test_every_file_keeps_its_place_and_its_records(spark, scratch):
     lay(f"{scratch}/in", FILES)
     names = datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA, codec="zstd")
-    assert sorted(names) == found(f"{scratch}/out") == ["a/2026/09/one +%20.parquet", "a/b=1/two{1}.parquet", "empty.parquet"]
+    assert sorted(names) == found(f"{scratch}/out") == ["a/2026/09/one's +%20.parquet", "a/b=1/two{1}.parquet", "empty.parquet"]
     rows = sorted(map(tuple, datasets.read_converted(spark, f"{scratch}/out", names, SCHEMA).collect()), key=str)
-    assert rows == [("a/2026/09/one +%20.parquet", 1, "x", 3.0, None), ("a/2026/09/one +%20.parquet", 1, "x", None, [("s", 2), (None, None)]),
+    assert rows == [("a/2026/09/one's +%20.parquet", 1, "x", 3.0, None), ("a/2026/09/one's +%20.parquet", 1, "x", None, [("s", 2), (None, None)]),
                     ("a/b=1/two{1}.parquet", 2, None, None, [])]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote
@@ -60,23 +59,36 @@ def _shaped(value: Column, kind: T.DataType, what: str, nullable: bool = True) -
     return F.when(absent, F.lit(None).cast(kind) if nullable else wrong).when(fits, typed).otherwise(wrong)
 
 
-def _json_records(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Lines of JSON by exact field names; other fields are left out, other shapes are an error."""
-    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("path")).filter(F.trim("value") != "")
-    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), "array<variant>", STRICT | {"mode": "FAILFAST"})
-    record = F.when(F.size(parsed) == 2, parsed[0]).otherwise(F.raise_error(F.concat(F.lit("not one JSON object: "), "value")).cast("variant"))
-    return lines.select("path", _shaped(record, schema, "record", nullable=False).alias("record"))
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+def _place(folder: str) -> str:
+    """SQL for the name within the folder of the file that a row was read from."""
+    base = unquote(as_uri(folder.rstrip("/"))).partition("://")[2] + "/"
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    return f"substr({path}, instr({path}, {_text(base)}) + {len(base)})"
 
-def _read(spark: SparkSession, paths: list[str], schema: T.StructType, source: str) -> DataFrame:
-    """(path, record) of every record of the files."""
-    if source == "json":
-        return _json_records(spark, paths, schema)
+
+def _read(spark: SparkSession, folder: str, schema: T.StructType, source: str, names: list[str]) -> DataFrame:
+    """(name, record) of every record of the named files; Spark passes over all others when it lists the folder."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{source}")
     readers: dict[str, Callable[[], DataFrame]] = {
-        "csv": lambda: spark.read.schema(schema).options(header=True, mode="FAILFAST", enforceSchema=False).csv(paths),
-        "avro": lambda: spark.read.format(AVRO).schema(schema).load(paths),
-        "parquet": lambda: spark.read.schema(schema).parquet(*paths)}
-    return readers[source]().select(F.col("_metadata.file_path").alias("path"), F.struct(*[F.col(f"`{c}`") for c in schema.names]).alias("record"))
+        "json": lambda: reader.text(folder),
+        "csv": lambda: reader.schema(schema).options(header=True, mode="FAILFAST", enforceSchema=False).csv(folder),
+        "avro": lambda: reader.format(AVRO).schema(schema).load(folder),
+        "parquet": lambda: reader.schema(schema).parquet(folder)}
+    rows = readers[source]().filter(f"{_place(folder)} IN ({', '.join(map(_text, names))})")
+    record = _json_record(schema) if source == "json" else F.struct(*[F.col(f"`{c}`") for c in schema.names])
+    rows = rows.filter(F.trim("value") != "") if source == "json" else rows
+    return rows.select(F.expr(_place(folder)).alias("name"), record.alias("record"))
+
+
+def _json_record(schema: T.StructType) -> Column:
+    """A line of JSON by exact field names; other fields are left out, other shapes are an error."""
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), "array<variant>", STRICT | {"mode": "FAILFAST"})
+    record = F.when(F.size(parsed) == 2, parsed[0]).otherwise(F.raise_error(F.concat(F.lit("not one JSON object: "), "value")).cast("variant"))
+    return _shaped(record, schema, "record", nullable=False)
 
 
 def convert_dataset(spark: SparkSession, source_dir: str, out_dir: str, schema: T.StructType, source: str = "json",
@@ -94,16 +106,12 @@ def convert_dataset(spark: SparkSession, source_dir: str, out_dir: str, schema:
     A file is written by one task, which holds one batch of its records.
     """
     end = rf"\.{source}$"
-    inputs = list_files(spark, source_dir, f"*.{source}").select("path", F.regexp_replace("name", end, ".parquet").alias("output"))
+    inputs = list_files(spark, source_dir, f"*.{source}").select("name", F.regexp_replace("name", end, ".parquet").alias("output"))
     existing = list_files(spark, out_dir, "*.parquet").select(F.col("name").alias("output")) if _exists(out_dir) else inputs.limit(0)
     chosen = resolve_existing(inputs, existing, mode).collect()  # names only
     if not chosen:
         return []
-    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(r["path"])) for r in chosen]
-    base = unquote(as_uri(source_dir.rstrip("/"))).partition("://")[2] + "/"
-    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    name = F.regexp_replace(F.substr(decoded, F.instr(decoded, base) + len(base)), end, ".parquet")
-    records = _read(spark, paths, schema, source).select(name.alias("output"), "record")
+    records = _read(spark, source_dir, schema, source, [r["name"] for r in chosen]).select(F.regexp_replace("name", end, ".parquet").alias("output"), "record")
     # A file without records is a file too.
     files = spark.createDataFrame([(r["output"],) for r in chosen], "output string").withColumn("record", F.lit(None).cast(schema))
     dealt = records.unionByName(files).repartition("output").sortWithinPartitions("output")
@@ -157,7 +165,4 @@ def read_converted(spark: SparkSession, out_dir: str, names: list[str], schema:
     """The records of the named files, each with the name of its file in ``output_path``."""
     if not names:
         return spark.createDataFrame([], T.StructType([T.StructField("output_path", T.StringType()), *schema.fields]))
-    base = unquote(as_uri(out_dir.rstrip("/"))).partition("://")[2]
-    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", f"{out_dir.rstrip('/')}/{name}") for name in names]
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return spark.read.schema(schema).parquet(*paths).select(F.substr(path, F.instr(path, base) + len(base) + 1).alias("output_path"), "*")
+    return _read(spark, out_dir, schema, "parquet", names).select(F.col("name").alias("output_path"), "record.*")
