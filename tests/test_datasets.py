@@ -22,11 +22,15 @@ def found(folder):
     return sorted(os.path.relpath(os.path.join(top, f), folder) for top, _, names in os.walk(folder) for f in names if not f.startswith("."))
 
 
+def listed(files):
+    return sorted(r.name for r in files.collect())
+
+
 def test_every_file_keeps_its_place_and_its_records(spark, scratch):
     lay(f"{scratch}/in", FILES)
     names = datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA, codec="zstd")
-    assert sorted(names) == found(f"{scratch}/out") == ["a/2026/09/one's +%20.parquet", "a/b=1/two{1}.parquet", "empty.parquet"]
-    rows = sorted(map(tuple, datasets.read_converted(spark, f"{scratch}/out", names, SCHEMA).collect()), key=str)
+    assert listed(names) == found(f"{scratch}/out") == ["a/2026/09/one's +%20.parquet", "a/b=1/two{1}.parquet", "empty.parquet"]
+    rows = sorted(map(tuple, datasets.read_converted(names, f"{scratch}/out", SCHEMA).collect()), key=str)
     assert rows == [("a/2026/09/one's +%20.parquet", 1, "x", 3.0, None), ("a/2026/09/one's +%20.parquet", 1, "x", None, [("s", 2), (None, None)]),
                     ("a/b=1/two{1}.parquet", 2, None, None, [])]
 
@@ -38,11 +42,11 @@ def test_modes(spark, scratch):
         datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA, mode="fail")
     assert found(f"{scratch}/out") == ["x/1.parquet"]
     lay(f"{scratch}/in", {"x/1.json": "its output exists, so this is not read"})
-    assert datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA) == ["x/2.parquet"]
-    assert datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA) == []
+    assert datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA).select("name").collect() == [("x/2.parquet",)]
+    assert datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA).collect() == []
     lay(f"{scratch}/in", {"x/1.json": '{"id": 3}'})
     names = datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA, mode="overwrite")
-    assert sorted(r.id for r in datasets.read_converted(spark, f"{scratch}/out", names, SCHEMA).collect()) == [2, 3]
+    assert sorted(r.id for r in datasets.read_converted(names, f"{scratch}/out", SCHEMA).collect()) == [2, 3]
 
 
 @pytest.mark.parametrize("line", ['{"id": null}', "{}", '{"id": 1, "items": {"sku": "a"}}', '{"id": 1, "name": ["x"]}', '{"id": 1.5}', '{"id": "1"}', '{"id": 1, "size": "big"}',
@@ -60,5 +64,5 @@ def test_other_sources(spark, scratch, source):
     rows = spark.createDataFrame([(1, "a, b"), (2, "é")], schema).coalesce(1)
     rows.write.format(datasets.AVRO if source == "avro" else source).option("header", "true").save(f"{scratch}/in/d=1")
     names = datasets.convert_dataset(spark, f"{scratch}/in", f"{scratch}/out", schema, source=source)
-    assert len(names) == 1 and names[0].startswith("d=1/")
-    assert sorted(datasets.read_converted(spark, f"{scratch}/out", names, schema).drop("output_path").collect()) == sorted(rows.collect())
+    assert len(listed(names)) == 1 and listed(names)[0].startswith("d=1/")
+    assert sorted(datasets.read_converted(names, f"{scratch}/out", schema).drop("output_path").collect()) == sorted(rows.collect())

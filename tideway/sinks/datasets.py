@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote
@@ -17,9 +18,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tideway.functions.json import STRICT
+from tideway.session import checkpoint_root
 from tideway.sinks.database import AVRO, list_files
 from tideway.sources.paths import as_uri
 
+#: Characters of text that go on at once.
+CHUNK = 1 << 22
 MODES = ("skip", "overwrite", "fail")
 
 
@@ -70,18 +74,60 @@ def _place(folder: str) -> str:
     return f"substr({path}, instr({path}, {_text(base)}) + {len(base)})"
 
 
-def _read(spark: SparkSession, folder: str, schema: T.StructType, source: str, names: list[str]) -> DataFrame:
-    """(name, record) of every record of the named files; Spark passes over all others when it lists the folder."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{source}")
-    readers: dict[str, Callable[[], DataFrame]] = {
-        "json": lambda: reader.text(folder),
-        "csv": lambda: reader.schema(schema).options(header=True, mode="FAILFAST", enforceSchema=False).csv(folder),
-        "avro": lambda: reader.format(AVRO).schema(schema).load(folder),
-        "parquet": lambda: reader.schema(schema).parquet(folder)}
-    rows = readers[source]().filter(f"{_place(folder)} IN ({', '.join(map(_text, names))})")
-    record = _json_record(schema) if source == "json" else F.struct(*[F.col(f"`{c}`") for c in schema.names])
-    rows = rows.filter(F.trim("value") != "") if source == "json" else rows
-    return rows.select(F.expr(_place(folder)).alias("name"), record.alias("record"))
+def _dealt(files: DataFrame) -> DataFrame:
+    """Files (name, length) dealt over tasks by number and size; each is read by one task."""
+    count, size = files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    return files.select("name").repartition(max(1, -(-count // 100), -(-size // (128 << 20))))
+
+
+def _lines(files: DataFrame, folder: str) -> DataFrame:
+    """(name, value) of every line that is not blank, and one row without a value for each file."""
+    root = as_uri(folder.rstrip("/"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = pafs.FileSystem.from_uri(root)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            lines, size = [None], 0
+            with io.TextIOWrapper(fs.open_input_stream(f"{base}/{name}", compression=None), "utf-8", newline="\n") as text:
+                for line in text:
+                    if line.strip():
+                        lines.append(line)
+                        size += len(line)
+                    if size > CHUNK:
+                        yield pa.record_batch({"name": pa.array([name] * len(lines)), "value": pa.array(lines, pa.string())})
+                        lines, size = [], 0
+            yield pa.record_batch({"name": pa.array([name] * len(lines), pa.string()), "value": pa.array(lines, pa.string())})
+
+    return _dealt(files).mapInArrow(read, "name string, value string")
+
+
+def _parquet_records(files: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
+    """(name, record) of every record, by exact column names, and one row without a record for each file."""
+    root, arrow = as_uri(folder.rstrip("/")), to_arrow_type(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = pafs.FileSystem.from_uri(root)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            yield pa.record_batch({"name": pa.array([name]), "record": pa.nulls(1, arrow)})
+            with pq.ParquetFile(f"{base}/{name}", filesystem=fs) as file:
+                for some in file.iter_batches(10_000):
+                    columns = [some[f.name].cast(f.type) if f.name in some.schema.names else pa.nulls(len(some), f.type) for f in arrow]
+                    yield pa.record_batch({"name": pa.array([name] * len(some), pa.string()), "record": pa.StructArray.from_arrays(columns, fields=list(arrow))})
+
+    return _dealt(files).mapInArrow(read, T.StructType().add("name", "string").add("record", schema))
+
+
+def _read(spark: SparkSession, files: DataFrame, folder: str, schema: T.StructType, source: str) -> DataFrame:
+    """(name, record) of every record of the files, and a row without a record for each; the rows of a file are together."""
+    if source == "json":
+        return _lines(files, folder).select("name", F.when(F.col("value").isNotNull(), _json_record(schema)).alias("record"))
+    if source == "parquet":
+        return _parquet_records(files, folder, schema)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{source}").schema(schema)
+    rows = reader.format(AVRO).load(folder) if source == "avro" else reader.options(header=True, mode="FAILFAST", enforceSchema=False).csv(folder)
+    names = ", ".join(_text(r["name"]) for r in files.select("name").collect())  # Spark passes over all others when it lists the folder
+    records = rows.filter(f"{_place(folder)} IN ({names})").select(F.expr(_place(folder)).alias("name"), F.struct(*[F.col(f"`{c}`") for c in schema.names]).alias("record"))
+    return records.unionByName(files.select("name", F.lit(None).cast(schema).alias("record"))).repartition("name").sortWithinPartitions("name")
 
 
 def _json_record(schema: T.StructType) -> Column:
@@ -92,10 +138,10 @@ def _json_record(schema: T.StructType) -> Column:
 
 
 def convert_dataset(spark: SparkSession, source_dir: str, out_dir: str, schema: T.StructType, source: str = "json",
-                    mode: str = "skip", codec: str = "snappy") -> list[str]:
+                    mode: str = "skip", codec: str = "snappy") -> DataFrame:
     """Convert each ``json`` (lines), ``csv``, ``avro`` or ``parquet`` file below
     ``source_dir`` into one Parquet file at the same place below ``out_dir``;
-    returns the names of the files written.
+    returns name and length of the files written.
 
     ``mode`` says what happens to outputs that exist: ``skip`` leaves them and
     does not read their inputs, ``overwrite`` makes all anew, ``fail`` stops
@@ -106,17 +152,13 @@ def convert_dataset(spark: SparkSession, source_dir: str, out_dir: str, schema:
     A file is written by one task, which holds one batch of its records.
     """
     end = rf"\.{source}$"
-    inputs = list_files(spark, source_dir, f"*.{source}").select("name", F.regexp_replace("name", end, ".parquet").alias("output"))
+    inputs = list_files(spark, source_dir, f"*.{source}").select("name", "length", F.regexp_replace("name", end, ".parquet").alias("output"))
     existing = list_files(spark, out_dir, "*.parquet").select(F.col("name").alias("output")) if _exists(out_dir) else inputs.limit(0)
-    chosen = resolve_existing(inputs, existing, mode).collect()  # names only
-    if not chosen:
-        return []
-    records = _read(spark, source_dir, schema, source, [r["name"] for r in chosen]).select(F.regexp_replace("name", end, ".parquet").alias("output"), "record")
-    # A file without records is a file too.
-    files = spark.createDataFrame([(r["output"],) for r in chosen], "output string").withColumn("record", F.lit(None).cast(schema))
-    dealt = records.unionByName(files).repartition("output").sortWithinPartitions("output")
-    done = dealt.mapInArrow(_writer(as_uri(out_dir.rstrip("/")), schema, codec), "output string, rows long").checkpoint()
-    return [r["output"] for r in done.collect()]
+    records = _read(spark, resolve_existing(inputs, existing, mode), source_dir, schema, source)
+    done = records.select(F.regexp_replace("name", end, ".parquet").alias("output"), "record").mapInArrow(
+        _writer(as_uri(out_dir.rstrip("/")), schema, codec), "name string, length long")
+    checkpoint_root(spark)
+    return done.checkpoint()
 
 
 def _exists(folder: str) -> bool:
@@ -125,13 +167,13 @@ def _exists(folder: str) -> bool:
 
 
 def _writer(root: str, schema: T.StructType, codec: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Writes the records of each output, which come together, to its file."""
+    """Writes the records of each output, which come together, to its file.  A repeated task replaces its files."""
     arrow = pa.schema(list(to_arrow_type(schema)))
     run = uuid.uuid4().hex[:12]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = pafs.FileSystem.from_uri(root)
-        now, out, rows, attempt = None, None, 0, TaskContext.get().taskAttemptId()
+        now, out, attempt = None, None, TaskContext.get().taskAttemptId()
 
         def temporary(name: str) -> str:
             folder, _, last = f"{base}/{name}".rpartition("/")
@@ -140,7 +182,7 @@ def _writer(root: str, schema: T.StructType, codec: str) -> Callable[[Iterator[p
         def close() -> pa.RecordBatch:
             out.close()
             fs.move(temporary(now), f"{base}/{now}")
-            return pa.record_batch({"output": pa.array([now]), "rows": pa.array([rows], pa.int64())})
+            return pa.record_batch({"name": pa.array([now]), "length": pa.array([fs.get_file_info(f"{base}/{now}").size], pa.int64())})
 
         for batch in batches:
             names = batch["output"].dictionary_encode()
@@ -148,21 +190,18 @@ def _writer(root: str, schema: T.StructType, codec: str) -> Callable[[Iterator[p
                 if name != now:
                     if out:
                         yield close()
-                    now, rows = name, 0
+                    now = name
                     fs.create_dir(f"{base}/{name}".rpartition("/")[0], recursive=True)
                     out = pq.ParquetWriter(temporary(name), arrow, filesystem=fs, compression=codec)
                 some = batch["record"].filter(pc.and_(pc.equal(names.indices, place), batch["record"].is_valid()))
                 if len(some):
                     out.write_batch(pa.RecordBatch.from_struct_array(some).cast(arrow))
-                    rows += len(some)
         if out:
             yield close()
 
     return write
 
 
-def read_converted(spark: SparkSession, out_dir: str, names: list[str], schema: T.StructType) -> DataFrame:
-    """The records of the named files, each with the name of its file in ``output_path``."""
-    if not names:
-        return spark.createDataFrame([], T.StructType([T.StructField("output_path", T.StringType()), *schema.fields]))
-    return _read(spark, out_dir, schema, "parquet", names).select(F.col("name").alias("output_path"), "record.*")
+def read_converted(files: DataFrame, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The records of converted files, each with the name of its file in ``output_path``."""
+    return _parquet_records(files, out_dir, schema).filter("record is not null").select(F.col("name").alias("output_path"), "record.*")
