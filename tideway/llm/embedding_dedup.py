@@ -89,7 +89,9 @@ def link_embeddings(vectors: DataFrame, least: float = 0.98, key: str = "vec_id"
             .withColumn("width", F.size("vector")).checkpoint())
     placed = tile_pairs(reps.select("label", "width", "rep", "copies", "vector"), ["label", "width"], "rep", tile)
     id_type = dict(reps.dtypes)["rep"]
-    found = (placed.groupBy("label", "width", "i", "j")
+    # Dealt by tile, too: the join above may have left all rows of a label in one task.
+    tile_keys = ["label", "width", "i", "j"]
+    found = (placed.repartition(*tile_keys).groupBy(*tile_keys)
              .applyInPandas(_compare(least), f"rep {id_type}, links long, root {id_type}").checkpoint())
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "rep", "root").withColumnRenamed("id", "rep")

@@ -139,7 +139,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
         last = largest <= BLOCK
         blocks = F.ceil(F.col("units") / F.lit(BLOCK / 2 if not last else float(BLOCK)))
         block = F.pmod(F.xxhash64("spread", F.lit(turn)), F.greatest(blocks, F.lit(1)))
-        done = (left.withColumn("block", F.lit(0).cast("long") if last else block).groupBy("stratum", "block")
+        # Dealt by block, too: the join above may have left all rows of a source in one task.
+        done = (left.withColumn("block", F.lit(0).cast("long") if last else block).repartition("stratum", "block").groupBy("stratum", "block")
                 .applyInPandas(_rounded(last), left.withColumn("block", block).schema).drop("block").checkpoint())
         settled.append(done.filter("chance = 0 or chance = 1"))
         if last:
