@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.operators import catalog, deadletters, entities, wide
-from tideway.session import use_utc
+from tideway.session import scratch_dir, use_utc
+from tideway.sinks.examples import feature_kind, write_examples
 from tideway.sources.tables import read_table
 
 
@@ -124,38 +125,20 @@ def table_to_search_index(spark: SparkSession, tables_dir: str, index: str = "Ac
     )
 
 
-def feature_kinds(df: DataFrame) -> dict[str, list[str]]:
-    """Column names per example feature kind: int64, float or bytes lists."""
-    kinds: dict[str, list[str]] = {"int": [], "float": [], "bytes": []}
-    for f in df.schema.fields:
-        t = f.dataType.typeName()
-        if t in ("long", "integer", "short", "byte", "timestamp", "timestamp_ntz", "boolean"):
-            kinds["int"].append(f.name)
-        elif t in ("double", "float"):
-            kinds["float"].append(f.name)
-        elif t in ("string", "date", "decimal", "binary"):
-            kinds["bytes"].append(f.name)
-        else:
-            raise TypeError(f"column {f.name} of type {t} cannot become a feature")
-    return kinds
-
-
-def table_to_training_examples(spark: SparkSession, tables_dir: str,
-                               fractions: tuple[float, float, float] = (0.8, 0.1, 0.1)) -> DataFrame:
-    """Accounts split by a hash of the key into train/test/val parts of the
-    requested sizes, with the names of each row's non-null features."""
+def table_to_training_examples(spark: SparkSession, tables_dir: str, fractions: tuple[float, float, float] = (0.8, 0.1, 0.1),
+                               out_dir: str | None = None) -> DataFrame:
+    """Write accounts as example records under ``train/``, ``test/`` and ``val/``,
+    split by a hash of the key into parts of the requested sizes; returns the
+    part and the names of the features of each account."""
     rows = _table(spark, tables_dir, "replica_accounts")
-    kinds = feature_kinds(rows)
+    split = catalog.exact_split(rows, "account_id", dict(zip(("train", "test", "val"), fractions)))
+    write_examples(split, "split", out_dir or scratch_dir(spark, "examples"))
 
-    def present(names: list[str]) -> F.Column:
-        if not names:
-            return F.array().cast("array<string>")
-        return F.array_sort(F.filter(F.array(*[F.when(F.col(n).isNotNull(), F.lit(n)) for n in names]),
-                                     lambda x: x.isNotNull()))
+    def present(kind: str) -> F.Column:
+        names = [F.when(F.col(f.name).isNotNull(), f.name) for f in rows.schema.fields if feature_kind(f.dataType) == kind]
+        return F.array_sort(F.array_compact(F.array(*names).cast("array<string>")))
 
-    split = catalog.exact_split(rows, "account_id", dict(zip(("train", "test", "val"), fractions)))
-    return split.select("account_id", "split", present(kinds["int"]).alias("int_features"),
-                        present(kinds["bytes"]).alias("bytes_features"))
+    return split.select("account_id", "split", present("int").alias("int_features"), present("bytes").alias("bytes_features"))
 
 
 # ---- catalogs --------------------------------------------------------------------------------
