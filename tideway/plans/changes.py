@@ -36,6 +36,7 @@ from tideway.sinks.files import write_time_partitioned
 from tideway.sinks.folders import write_lines
 from tideway.sources.tables import read_table, stream_table
 from tideway.streaming import tables
+from tideway.streaming.fresh import pass_fresh
 
 # Source objects of the shop database and the replica tables they feed.
 TABLE_OF_OBJECT = {"shop_accounts": "accounts", "shop_carts": "carts", "FIN_LEDGER": "ledger"}
@@ -204,14 +205,10 @@ def _arrival_chunk() -> F.Column:
     return F.date_trunc("hour", "read_timestamp")
 
 
-def drop_stale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changes passed on only when newer than every earlier-arriving passed
-    change of their key; keyless tables always pass."""
-    ev = _events(spark, tables_dir)
-    m = json_text_map("payload")
-    is_mysql = source_type() == "mysql"
-    sm = "source_metadata"
-    rows = ev.select("*", m.alias("payload_map")).where(F.col("payload_map").isNotNull()).select(
+def _ordered_changes(events: DataFrame) -> DataFrame:
+    """Changes with a JSON payload, their key, and what orders them by arrival and by commit."""
+    is_mysql, sm = source_type() == "mysql", "source_metadata"
+    return events.select("*", json_text_map("payload").alias("payload_map")).where(F.col("payload_map").isNotNull()).select(
         "uuid", "object", "source_timestamp", "read_timestamp",
         primary_key_text(F.col("payload_map"), F.col(f"{sm}.primary_keys")).alias("row_key"),
         (F.size(f"{sm}.primary_keys") > 0).alias("keyed"),
@@ -223,10 +220,29 @@ def drop_stale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.when(~is_mysql, F.col(f"{sm}.scn").cast("bigint")).alias("scn"),
         ).alias("order_key"),
     )
+
+
+def drop_stale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes passed on only when newer than every earlier-arriving passed
+    change of their key; keyless tables always pass."""
+    rows = _ordered_changes(_events(spark, tables_dir))
     passed = drop_stale(rows, ["object", "row_key"], "arrival", "order_key", _arrival_chunk(), F.col("keyed"))
     return passed.select("uuid", "object", "source_timestamp")
 
 
+def stream_fresh_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same as a stream: each run passes on what is new since the last, to
+    a table in ``out_dir`` that also keeps the newest order of each key;
+    returns all that ever passed."""
+    use_utc(spark)
+    out_dir = out_dir or scratch_dir(spark, "fresh")
+    rows = _ordered_changes(stream_table(spark, tables_dir, "change_events", maxFilesPerTrigger=100))
+    passed = pass_fresh(rows, ["object", "row_key"], "arrival", "order_key", ["uuid", "object", "source_timestamp"], "keyed")
+    passed.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/checkpoint").trigger(
+        availableNow=True).start(f"{out_dir}/passed").awaitTermination()
+    return spark.read.schema("uuid string, object string, source_timestamp timestamp").parquet(f"{out_dir}/passed")
+
+
 def _account_events_in_arrival(ev: DataFrame, strip_nul: bool, case_insensitive: bool = False,
                                extra_text: tuple[str, ...] = ()) -> DataFrame:
     """Account events with the keys each payload carries and an arrival key."""
