@@ -93,3 +93,26 @@ def test_a_stream_stopped_between_two_drops_equals_the_plain_statement(spark, da
     assert 0 < first < len(want)
     assert rows(got) == sorted((a, b, c, plain(d)) for a, b, c, d in want)
     assert tables.last_commit(spark, f"{scratch}/state").batch == 1
+
+
+def test_every_failed_event_is_applied_or_severe_in_the_end(spark, frame, scratch):
+    """One event is mended by hand, as an operator would; the other stays broken, as does a line that holds no event."""
+    frame(change("1", 1, '{"id": 1'), change("2", 1, '{"id": 2'), change("3", 1, '{"id": 3}')).coalesce(1).write.parquet(f"{scratch}/tables/change_events.parquet")
+
+    def run():
+        return rows(changes.replicate_all_tables(spark, f"{scratch}/tables", f"{scratch}/state"))
+
+    def failed(folder):
+        return [r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/state/{folder}").collect()]
+
+    assert run() == [("shop_pets", "3", "id", "3")]
+    mended = next(line for line in failed("retry") if '"uuid":"1"' in line).replace('{\\"id\\": 1', '{\\"id\\": 1}')
+    os.makedirs(f"{scratch}/state/retry/by-hand")
+    with open(f"{scratch}/state/retry/by-hand/lines.txt", "w", encoding="utf-8") as f:
+        f.write(f"{mended}\nno event\n")
+    for _ in range(5):
+        got = run()
+    assert got == [("shop_pets", "1", "id", "1"), ("shop_pets", "3", "id", "3")]
+    severe = [json.loads(line)["message"] for line in failed("severe")]
+    assert sorted((m["uuid"] or "", m["payload"], m["retries"]) for m in severe) == [("", "no event", 3), ("1", '{"id": 1', 3), ("2", '{"id": 2', 3)]
+    assert tables.read_log(spark, f"{scratch}/state", "shop_pets").count() == 2

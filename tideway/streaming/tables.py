@@ -14,8 +14,14 @@ newest commit: what an interrupted batch left behind is never seen, and the
 batch writes the same folders again when it is repeated.  Versions that no part
 names any more stay until the owner of the folder removes them.
 
+Events that can't be read go to ``retry`` as lines of JSON.  The stream reads
+that folder, too, so lines written there, also by hand with a mended payload,
+come back with the next batch; the checkpoint sees to it that each is read
+once.  Events that fail too often end in ``severe``.
+
 Below the state folder: ``logs/<table>/batch=N/ingest_date=D``,
-``replicas/<table>/batch=N/part=P``, ``retry/batch=N`` and ``commits``.
+``replicas/<table>/batch=N/part=P``, ``retry/batch=N``, ``severe/batch=N`` and
+``commits``.
 """
 
 from __future__ import annotations
@@ -32,11 +38,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tideway.operators.changes import deleted_flag, latest_per_key, primary_key_text, source_change_order, with_payload_map
 
 #: Parts of each replica.
 PARTS = 64
+#: Times that an unreadable event is tried again.
+RETRIES = 3
 #: Columns of replicas and logs besides the fields; the first letter keeps them apart.
 KEY, ORDER, DELETED = "_row_key", "_change_order", "_deleted"
 
@@ -106,17 +115,37 @@ def _values(columns: dict[str, str]) -> list[Column]:
     return [F.try_element_at("payload_map", F.lit(name)).alias(column) for name, column in columns.items()]
 
 
+def retried_events(spark: SparkSession, state_dir: str, schema: StructType) -> DataFrame:
+    """Stream of the events in the retry folder, each with the number of times that it was tried again.
+
+    A line that holds no event comes back as the payload of one without a table.
+    """
+    folder = f"{state_dir}/retry"
+    spark.createDataFrame([], "value string").write.mode("append").text(folder)  # a stream needs its folder to exist
+    lines = spark.readStream.option("recursiveFileLookup", "true").text(folder)
+    message = F.from_json("value", StructType().add("message", StructType([*schema.fields, StructField("retries", IntegerType())])))["message"]
+    return lines.select("value", message.alias("m")).select(
+        *[(F.coalesce("m.payload", F.when(F.col("m.object").isNull(), F.col("value"))) if c == "payload" else F.col(f"m.{c}")).alias(c) for c in schema.names],
+        (F.coalesce("m.retries", F.lit(0)) + 1).alias("retries"))
+
+
+def _divert(failed: DataFrame, batch: int, state_dir: str) -> None:
+    """Write events that can't be read to the retry folder, or to the severe one after the last try."""
+    line = F.to_json(F.struct(F.struct("*").alias("message"), F.lit("payload is not a JSON object").alias("error_message")), {"ignoreNullFields": "false"})
+    for folder, some in (("retry", F.col("retries") < RETRIES), ("severe", F.col("retries") >= RETRIES)):
+        failed.filter(some).select(line).write.mode("overwrite").text(f"{state_dir}/{folder}/batch={batch}")
+
+
 def apply_batch(events: DataFrame, batch: int, state_dir: str, parts: int = PARTS) -> None:
     """Apply one micro-batch of raw change records; a batch that was applied before changes nothing."""
     spark = events.sparkSession
     state = last_commit(spark, state_dir)
     if batch <= state.batch:
         return
+    events = events if "retries" in events.columns else events.withColumn("retries", F.lit(0))
     events = with_payload_map(events).persist()
     unread = F.col("payload_map").isNull() | F.col("object").isNull()
-    events.filter(unread).drop("payload_map").select(F.to_json(F.struct(
-        F.struct("*").alias("message"), F.lit("payload is not a JSON object").alias("error_message")),
-        {"ignoreNullFields": "false"})).write.mode("overwrite").text(f"{state_dir}/retry/batch={batch}")
+    _divert(events.filter(unread).drop("payload_map"), batch, state_dir)
     seen = (events.filter(~unread).groupBy("object")
             .agg(F.array_distinct(F.flatten(F.collect_set(F.map_keys("payload_map")))).alias("fields"),
                  F.bool_or(F.size("source_metadata.primary_keys") > 0).alias("keyed")).collect())
@@ -196,6 +225,7 @@ def replica_values(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def start(changes: DataFrame, state_dir: str, every: str | None = None, parts: int = PARTS) -> StreamingQuery:
     """Replicate a stream of raw change records; merge once per interval ``every``, or what there is and then stop."""
-    writer = changes.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(
+    retried = retried_events(changes.sparkSession, state_dir, changes.schema)
+    writer = changes.withColumn("retries", F.lit(0)).unionByName(retried).writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(
         lambda events, batch: apply_batch(events, batch, state_dir, parts))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
