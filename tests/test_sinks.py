@@ -24,12 +24,13 @@ def test_time_partitioned_round_trip(spark, sf001, scratch):
 
 def test_quoted_csv_with_sidecar(spark, scratch):
     df = spark.createDataFrame([(1, "a,b", b"\x00\x01", [1, 2]), (2, None, None, None)],
-                               "id INT, s STRING, b BINARY, xs ARRAY<INT>")
+                               "id INT, s STRING, b BINARY, xs ARRAY<INT>").union(spark.sql("SELECT 3, '', X'', array(CAST(NULL AS INT))")).union(
+        spark.createDataFrame([(4, 'say "hi"', None, None)], "id INT, s STRING, b BINARY, xs ARRAY<INT>"))
     side = os.path.join(scratch, "types.json")
     sinks.write_quoted_csv(df, os.path.join(scratch, "csv"), side)
     text = "".join(open(os.path.join(scratch, "csv", f)).read()
-                   for f in sorted(os.listdir(os.path.join(scratch, "csv"))) if f.endswith(".csv"))
-    assert '"1","a,b","AAE=","[1,2]"' in text
+                   for f in sorted(os.listdir(os.path.join(scratch, "csv"))) if f.endswith(".txt"))
+    assert sorted(text.splitlines()) == ['"1","a,b","AAE=","[1,2]"', '"2",,,', '"3","","","[null]"', '"4","say ""hi""",,']
     assert json.load(open(side)) == {"id": "int", "s": "string", "b": "binary", "xs": "array<int>"}
 
 
@@ -46,3 +47,37 @@ def test_converted_lines_and_errors_split_the_input(spark, sf001, scratch):
     lines = files._positional_products(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/products").count() == converted.count() > 0
     assert converted.count() + files.convert_csv_errors(spark, sf001).count() == lines
+
+
+def test_snapshot_files_hold_the_rows_of_each_table(spark, sf001, scratch):
+    from tideway.plans.messaging import snapshot_export_csv
+
+    rows = snapshot_export_csv(spark, sf001, out_dir=scratch)
+    types = json.load(open(f"{scratch}/columns.json"))
+    assert list(types) == rows.columns and types["unit_price"] == "double"
+    for r in rows.groupBy("table_name").count().collect():
+        back = spark.read.schema(", ".join(f"{n} {t}" for n, t in types.items())).option("escape", '"').csv(f"{scratch}/tables/table_name={r.table_name}")
+        assert sorted(map(str, back.collect())) == sorted(map(str, rows.filter(F.col("table_name") == r.table_name).collect()))
+
+
+def test_imports_by_position_refuse_files_with_other_headers(spark, scratch):
+    import pytest
+
+    lines = [("landing/products/a.csv", 1, "\ufeffsku,price"), ("landing/products/b.csv", 1, "sku,price"), ("landing/products/b.csv", 2, "x,1")]
+    spark.createDataFrame(lines, "file_path string, line_number long, line string").write.parquet(f"{scratch}/landed_lines.parquet")
+    assert files.check_csv_headers(spark, scratch).collect() == [("sku,price", 2)]
+    spark.createDataFrame([("landing/products/c.csv", 1, "sku, price")], "file_path string, line_number long, line string").write.mode(
+        "append").parquet(f"{scratch}/landed_lines.parquet")
+    with pytest.raises(ValueError, match="header"):
+        files.check_csv_headers(spark, scratch)
+    assert files.check_csv_headers(spark, scratch, fail=False).count() == 2
+
+
+def test_personal_data_is_replaced_under_a_secret_of_the_run(spark, sf001):
+    def tokens(salt):
+        rows = files.deidentify_contact_files(spark, sf001, salt).collect()
+        return {(r.table_name, r.line_number, r.column_name): r.value for r in rows}
+
+    one, same, other = tokens("made up for the test"), tokens("made up for the test"), tokens(None)
+    hidden = [k for k in one if any(w in k[2].lower() for w in ("mail", "name", "postal"))]
+    assert one == same and hidden and all(one[k] is None or len(one[k]) == 64 and one[k] != other[k] for k in hidden)

@@ -17,6 +17,7 @@ from tideway.operators import messages as msg
 from tideway.operators.change_apply import prior_max
 from tideway.operators.udf import try_map_text
 from tideway.session import scratch_dir, use_utc
+from tideway.sinks.files import write_quoted_csv
 from tideway.sinks.folders import write_lines
 from tideway.sources.tables import read_table, stream_table
 from tideway.streaming import routed
@@ -223,9 +224,13 @@ def changelog_to_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_export_csv(spark: SparkSession, tables_dir: str, as_of_ms: int | None = 1788480000000,
-                        now_ms: int | None = None) -> DataFrame:
-    """Stock tables as they stood at ``as_of_ms`` (a past time; a future one
-    is an error, ``None`` means all changes)."""
+                        now_ms: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the stock tables as they stood at ``as_of_ms`` (a past time; a future
+    one is an error, ``None`` means all changes) as quoted CSV, a folder for
+    each, with the types of the columns beside them; returns the rows."""
     if as_of_ms is not None and as_of_ms > (now_ms or time.time() * 1000):
         raise ValueError("snapshot time lies in the future")
-    return env.replica_from_changelog(_changelog(spark, tables_dir), as_of_ms)
+    rows = env.replica_from_changelog(_changelog(spark, tables_dir), as_of_ms)
+    out_dir = out_dir or scratch_dir(spark, "snapshot")
+    write_quoted_csv(rows, f"{out_dir}/tables", f"{out_dir}/columns.json", folder="table_name")
+    return rows

@@ -173,9 +173,8 @@ def archive_stale_partitions(spark: SparkSession, tables_dir: str, cutoff: str =
 
 def purge_archived_partitions(spark: SparkSession, tables_dir: str, cutoff: str = ARCHIVE_CUTOFF,
                               enabled: bool = True) -> DataFrame:
-    """Drop or truncate actions for what the archive exported (opt-in)."""
-    parts = catalog.stale_partitions(_table(spark, tables_dir, "table_partitions"), cutoff)
-    actions = catalog.purge_actions(parts)
+    """Drop or truncate actions for what the archive exported (opt-in); a failed export leaves nothing to purge."""
+    actions = catalog.purge_actions(archive_stale_partitions(spark, tables_dir, cutoff))
     return actions if enabled else actions.limit(0)
 
 

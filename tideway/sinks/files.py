@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
@@ -47,10 +47,18 @@ def exportable(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_quoted_csv(df: DataFrame, out_dir: str, sidecar: str | None = None) -> None:
-    """CSV quoting every non-null value, plus a ``column -> type`` sidecar
-    (schema metadata written once from the driver)."""
-    exportable(df).write.mode("overwrite").option("quoteAll", "true").option("emptyValue", '""').csv(out_dir)
+def quoted_line(df: DataFrame) -> Column:
+    """The columns as one CSV line: every value in quotes, nulls as nothing, so that they differ from empty text."""
+    fields = [F.coalesce(F.concat(F.lit('"'), F.replace(F.col(f"`{c}`").cast("string"), F.lit('"'), F.lit('""')), F.lit('"')), F.lit("")) for c in df.columns]
+    return F.concat(*[part for f in fields for part in (F.lit(","), f)][1:])
+
+
+def write_quoted_csv(df: DataFrame, out_dir: str, sidecar: str | None = None, folder: str | None = None) -> None:
+    """Quoted CSV without a header line, plus a ``column -> type`` sidecar that
+    names the columns in their order.  With ``folder`` the rows of each value of
+    that column have a folder of their own."""
+    text = exportable(df)
+    text.select(quoted_line(text).alias("value"), *([folder] if folder else [])).write.partitionBy(*([folder] if folder else [])).text(out_dir)
     if sidecar:
         fs, inner = pafs.FileSystem.from_uri(as_uri(sidecar))
         with fs.open_output_stream(inner) as outf:
