@@ -94,3 +94,28 @@ def test_bad_branch_is_blocked_and_numbers_become_wildcards(spark):
     assert {got[n].verdict for n in range(201, 400, 2)} == {"block"} and {got[n].verdict for n in range(200, 400, 2)} == {"allow"}
     assert url_filter.judge_urls(df.limit(0), labels.limit(0)).count() == 0
     assert url_filter.judge_urls(df, labels.filter(F.lit(False))).filter("verdict = 'block'").count() == 0
+
+
+def test_a_small_bad_section_is_blocked_on_a_large_host(spark):
+    """90 of 10,000 pages are bad; only the sixth segment tells them apart."""
+    rows = [(i, f"https://big.example/a/b/c/d/e/{'bad' if i < 90 else f'good{i % 50}'}/{i}", int(i < 90)) for i in range(10_000)]
+    df = spark.createDataFrame(rows, "page_id long, url string, bad int")
+    blocked = url_filter.judge_urls(df.drop("bad"), df.select("page_id", "bad")).filter("verdict = 'block'")
+    assert sorted(r.page_id for r in blocked.select("page_id").collect()) == list(range(90))
+
+
+def test_many_secrets_in_one_text_are_found_in_linear_time(spark):
+    import re
+    import time
+
+    def text(n):
+        return " ".join(f"{i} " + "0123456789abcdef" * (2 + i % 3) for i in range(n))
+
+    took = {}
+    for n in (1, 127, 128, 129, 10_000, 20_000):
+        df = spark.createDataFrame([(n, text(n))], "doc_id int, text string")
+        start = time.time()
+        spans = df.select(secret_scan.find_spans(F.col("text"), "hex", "[0-9a-f]+", 0, 32)).first()[0]
+        took[n] = time.time() - start
+        assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer("[0-9a-f]+", text(n)) if len(m[0]) >= 32]
+    assert took[20_000] < 3 * took[10_000] + 1

@@ -23,6 +23,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 RANDOM = "random"
 #: The candidates' characters lie in this range of codes.
 _FIRST, _SPAN = 43, 80
+#: Matches that are added up at once.
+BLOCK = 128
 _MATCHES = "array<struct<start:bigint,end:bigint,kind:string,match:string>>"
 
 
@@ -30,7 +32,6 @@ def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) ->
     """Spans of the leftmost matches that do not overlap; too short ones are dropped afterwards."""
     none = F.array().cast(_MATCHES)
     before = F.transform(F.split(text, pattern, -1), lambda x: F.length(x).cast("long"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["before"]
@@ -43,7 +44,16 @@ def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) ->
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     parts = F.arrays_zip(before.alias("before"), matches.alias("match"), values.alias("value"))
-    found = F.aggregate(parts, start, step, lambda state: state["found"])
+    # A step copies what was found so far, so matches are added up in blocks and joined at the end.
+    blocks = F.transform(F.array(parts), lambda all_: F.transform(  # the list holds the parts, so that they are made only once
+        F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK)), lambda i: F.slice(all_, (i * BLOCK + 1).cast("int"), BLOCK)))[0]
+
+    def block_step(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("found")), step)
+        return F.struct(done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found"))
+
+    whole = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_MATCHES}>").alias("found"))
+    found = F.aggregate(blocks, whole, block_step, lambda state: F.flatten(state["found"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 

@@ -1,8 +1,9 @@
 """URL filter: explicit host rules, and a tree of path templates judged by labelled pages.
 
-Paths of a host are generalised level by level: a segment that few pages share
-becomes a wildcard.  Each template inherits the judgement of the branch above
-it unless its own labelled pages differ from it beyond chance.
+Paths of a host are generalised level by level, as long as there are pages
+enough to split: a segment that only few pages share becomes a wildcard.  Each
+template inherits the judgement of the branch above it unless its own labelled
+pages differ from it beyond chance, so similar branches are judged as one.
 """
 
 from __future__ import annotations
@@ -43,35 +44,38 @@ def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return found
 
 
-def path_templates(pages: DataFrame, depth: int, least_rows: int, least_share: float) -> DataFrame:
-    """Add ``template``, an array of each path's segments with rare ones as wildcards.
+def path_templates(pages: DataFrame, least_rows: int) -> DataFrame:
+    """Templates of all paths: (host, _parts, template, _rows), one row for each host and path.
 
     ``pages`` has the columns host and path.  A segment stays as it is if at
-    least ``least_rows`` pages and ``least_share`` of the pages below the same
-    branch have it.  Segments beyond ``depth`` are left out.
+    least ``least_rows`` pages below the same branch have it, however large
+    the host is.  The tree grows while any branch has as many pages that go on.
     """
-    parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, depth)
-    pages = pages.withColumn("_parts", parts).withColumn("template", F.array().cast("array<string>"))
+    pages = pages.withColumn("_parts", path_parts()).withColumn("template", F.array().cast("array<string>"))
     # Distinct paths with their counts: the tree is grown on these, not on pages.
-    tree = pages.groupBy("host", "_parts", "template").agg(F.count("*").alias("_rows"))
-    for level in range(1, depth + 1):
-        part = F.try_element_at("_parts", F.lit(level))
-        here = tree.withColumn("_part", part)
+    tree = pages.groupBy("host", "_parts", "template").agg(F.count("*").alias("_rows")).checkpoint()
+    level = 0
+    while True:
+        level += 1
+        here = tree.withColumn("_part", F.try_element_at("_parts", F.lit(level)))
         counts = here.filter("_part is not null").groupBy("host", "template", "_part").agg(F.sum("_rows").alias("_n"))
-        whole = counts.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
-        common = (counts.filter(F.col("_n") >= least_rows).join(whole, ["host", "template"])
-                  .filter(F.col("_n") >= least_share * F.col("_all"))
-                  .select("host", "template", "_part", F.lit(True).alias("_common")))
+        if counts.groupBy("host", "template").agg(F.sum("_n").alias("_n")).filter(F.col("_n") >= least_rows).isEmpty():
+            return tree
+        common = counts.filter(F.col("_n") >= least_rows).select("host", "template", "_part", F.lit(True).alias("_common"))
         step = F.when(F.col("_part").isNull(), F.array().cast("array<string>")).otherwise(
             F.array(F.when(F.col("_common"), F.col("_part")).otherwise(F.lit(WILDCARD))))
         tree = (here.join(common, ["host", "template", "_part"], "left")
                 .withColumn("template", F.concat("template", step)).drop("_part", "_common").checkpoint())
-    return tree.select("host", F.col("_parts"), "template", "_rows")
+
+
+def path_parts() -> Column:
+    """Segments of the column path."""
+    return F.split(F.regexp_replace("path", "^/", ""), "/")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]] = (), key: str = "page_id",
-               url: str = "url", most_bad: float = 0.5, prior_rows: float = 10.0, differs: float = 2.0, depth: int = 4,
-               least_rows: int = 20, least_share: float = 0.01) -> DataFrame:
+               url: str = "url", most_bad: float = 0.5, prior_rows: float = 10.0, differs: float = 2.0,
+               least_rows: int = 20) -> DataFrame:
     """A verdict for every page: (key, host, path, rule, verdict, template, purity).
 
     ``labels`` has the key and ``bad`` (0 or 1) of some pages.  The longest
@@ -84,8 +88,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     """
     checkpoint_root(pages.sparkSession)
     found = pages.select(F.col(key), url_host(url).alias("host"), url_path(url).alias("path"))
-    parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, depth)
-    tree = path_templates(found, depth, least_rows, least_share)
+    parts = path_parts()
+    tree = path_templates(found, least_rows)
     marked = labels.filter("bad is not null").select(F.col(key).alias("_key"), F.col("bad").cast("double").alias("bad"))
     seen = (found.join(marked, F.col(key) == F.col("_key")).withColumn("_parts", parts)
             .groupBy("host", "_parts").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")))
@@ -97,7 +101,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
                 .groupBy("host", "branch").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
                                                F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad")).checkpoint())
     judged = known.select("host", "template").withColumn("purity", F.lit(overall))
-    for level in range(depth + 1):  # from the host down to the whole template
+    for level in range((branches.agg(F.max(F.size("branch"))).first()[0] or 0) + 1):  # from the host down to the whole template
         at = branches.filter(F.size("branch") == level)
         own = (F.col("bad") + prior_rows * F.col("purity")) / (F.col("n") + prior_rows)
         error = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.greatest(F.col("n"), F.lit(1)))
