@@ -168,4 +168,4 @@ def test_all_change_jobs_run_on_odd_rows(spark, odd_dir):
                  "replication_lag_percentiles", "time_partitioned_write", "change_records_to_windowed_files",
                  "changes_to_document_store", "drop_stale_events", "change_files_to_sql_replica",
                  "change_files_to_sequenced_replica"]:
-        assert getattr(changes, name)(spark, odd_dir).count() >= 0, name
+        assert getattr(changes, name)(spark, odd_dir).count() > 0, name

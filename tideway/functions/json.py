@@ -18,12 +18,17 @@ def json_text_map(text: Column | str) -> Column:
 
     Nested objects and arrays come back as their JSON text, scalars as text.
     NULL when the text is not exactly one JSON object (arrays, scalars,
-    truncated or empty input, single quotes, more text after the object),
+    truncated or empty input, single quotes, repeated keys, more text after it),
     which makes this the one test for "payload is an object".
     """
     # Text after an object would go unnoticed; within a list, an empty object behind it must come back as the second element.
     parsed = F.from_json(F.concat(F.lit("["), col_of(text), F.lit(",{}]")), "ARRAY<MAP<STRING,STRING>>", STRICT)
-    return F.get(F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
+
+    def sound(found: Column) -> Column:
+        keys = F.map_keys(F.get(found, F.lit(0)))
+        return (F.size(found) == 2) & (F.size(F.array_distinct(keys)) == F.size(keys))
+
+    return F.get(F.get(F.filter(F.array(parsed), sound), F.lit(0)), F.lit(0))
 
 
 def is_json_object(text: Column | str) -> Column:
