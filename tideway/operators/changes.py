@@ -115,20 +115,25 @@ def primary_key_text(payload_map: Column, primary_keys: Column, sep: str = "#")
     )
 
 
-def latest_change_per_key(events: DataFrame) -> DataFrame:
-    """Newest change per (object, primary-key text); keyless tables skipped."""
+def keyed_changes(events: DataFrame) -> DataFrame:
+    """Changes of tables with primary keys, with the key as text and their order; unreadable payloads are left out."""
     keyed = with_payload_map(events).where(
         F.col("payload_map").isNotNull() & (F.size("source_metadata.primary_keys") > 0)
     )
-    rows = keyed.select(
+    return keyed.select(
         "object",
         primary_key_text(F.col("payload_map"), F.col("source_metadata.primary_keys")).alias("row_key"),
         "uuid",
         epoch_seconds("source_timestamp").alias("source_seconds"),
         deleted_flag().alias("deleted"),
-        source_change_order().alias("_order"),
+        source_change_order().alias("change_order"),
+        "payload",
     )
-    return latest_per_key(rows, ["object", "row_key"], F.col("_order"), ["uuid", "source_seconds", "deleted"])
+
+
+def latest_change_per_key(events: DataFrame) -> DataFrame:
+    """Newest change per (object, primary-key text); keyless tables skipped."""
+    return latest_per_key(keyed_changes(events), ["object", "row_key"], F.col("change_order"), ["uuid", "source_seconds", "deleted"])
 
 
 ACCOUNT_COLUMNS = ("account_id", "email", "display_name", "balance", "tier", "updated_at", "is_active")

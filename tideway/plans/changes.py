@@ -20,6 +20,7 @@ from tideway.operators.change_schema import coerce_account_changes, evolve_colum
 from tideway.operators.changes import (
     ACCOUNT_COLUMNS,
     account_changes,
+    deleted_flag,
     latest_change_per_key as latest_changes,
     latest_per_key,
     merge_replica,
@@ -205,13 +206,13 @@ def _arrival_chunk() -> F.Column:
     return F.date_trunc("hour", "read_timestamp")
 
 
-def _ordered_changes(events: DataFrame) -> DataFrame:
+def ordered_changes(events: DataFrame) -> DataFrame:
     """Changes with a JSON payload, their key, and what orders them by arrival and by commit."""
     is_mysql, sm = source_type() == "mysql", "source_metadata"
     return events.select("*", json_text_map("payload").alias("payload_map")).where(F.col("payload_map").isNotNull()).select(
         "uuid", "object", "source_timestamp", "read_timestamp",
         primary_key_text(F.col("payload_map"), F.col(f"{sm}.primary_keys")).alias("row_key"),
-        (F.size(f"{sm}.primary_keys") > 0).alias("keyed"),
+        (F.size(f"{sm}.primary_keys") > 0).alias("keyed"), deleted_flag().alias("deleted"), "payload",
         F.struct("read_timestamp", "uuid").alias("arrival"),
         F.struct(
             F.col("source_timestamp").alias("ts"),
@@ -225,7 +226,7 @@ def _ordered_changes(events: DataFrame) -> DataFrame:
 def drop_stale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes passed on only when newer than every earlier-arriving passed
     change of their key; keyless tables always pass."""
-    rows = _ordered_changes(_events(spark, tables_dir))
+    rows = ordered_changes(_events(spark, tables_dir))
     passed = drop_stale(rows, ["object", "row_key"], "arrival", "order_key", _arrival_chunk(), F.col("keyed"))
     return passed.select("uuid", "object", "source_timestamp")
 
@@ -236,7 +237,7 @@ def stream_fresh_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
     returns all that ever passed."""
     use_utc(spark)
     out_dir = out_dir or scratch_dir(spark, "fresh")
-    rows = _ordered_changes(stream_table(spark, tables_dir, "change_events", maxFilesPerTrigger=100))
+    rows = ordered_changes(stream_table(spark, tables_dir, "change_events", maxFilesPerTrigger=100))
     passed = pass_fresh(rows, ["object", "row_key"], "arrival", "order_key", ["uuid", "object", "source_timestamp"], "keyed")
     passed.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/checkpoint").trigger(
         availableNow=True).start(f"{out_dir}/passed").awaitTermination()

@@ -206,6 +206,19 @@ def read_replica(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     return (_read_parts(spark, table, versions, state_dir, like) if versions else like).filter(~F.col(DELETED)).drop(DELETED)
 
 
+def field_values(spark: SparkSession, state_dir: str, table: str, name: str) -> DataFrame:
+    """One field of every key of a table as of the last commit: (row_key, deleted, value), deleted keys included.
+
+    Empty for a table without any change; a field that never came is null.
+    """
+    state = last_commit(spark, state_dir)
+    column = state.columns.get(table, {}).get(name)
+    like = spark.createDataFrame([], f"{KEY} string, {DELETED} boolean" + (f", `{column}` string" if column else ""))
+    versions = state.parts.get(table)
+    rows = _read_parts(spark, table, versions, state_dir, like) if versions else like
+    return rows.select(F.col(KEY).alias("row_key"), F.col(DELETED).alias("deleted"), (F.col(column) if column else F.lit(None).cast("string")).alias("value"))
+
+
 def read_log(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """All changes of one table up to the last commit, with the batch and the day that brought them."""
     last = last_commit(spark, state_dir).batch
