@@ -19,7 +19,7 @@ from tideway.operators.index_updates import bulk_requests, document_changes
 from tideway.operators.references import broken_references
 from tideway.plans.changes import change_files_to_replica, ordered_changes, replicate_all_tables
 from tideway.plans.stores import RETRY_ROOT
-from tideway.session import scratch_dir, use_utc
+from tideway.session import checkpoint_root, scratch_dir, use_utc
 from tideway.sources.tables import read_table, stream_table
 from tideway.streaming import retries, tables
 from tideway.streaming.fresh import pass_fresh
@@ -51,8 +51,9 @@ def replica_changes_to_search_index(spark: SparkSession, tables_dir: str, out_di
     Writes the bodies of the bulk requests to ``out_dir`` and returns what
     they change: an update with its fields, or a delete, for each document.
     """
+    checkpoint_root(spark)
     indexed = read_table(spark, tables_dir, "replica_accounts")
-    changes = document_changes(indexed, change_files_to_replica(spark, tables_dir), "account_id", ACCOUNT_COLUMNS)
+    changes = document_changes(indexed, change_files_to_replica(spark, tables_dir), "account_id", ACCOUNT_COLUMNS).checkpoint()
     bulk_requests(changes).write.parquet(f"{out_dir or scratch_dir(spark, 'index')}/requests")
     return changes.drop("document")
 
