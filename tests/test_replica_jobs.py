@@ -1,5 +1,6 @@
 """Jobs around the replicas, on small rows and against plain restatements."""
 
+import glob
 import json
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -73,6 +74,24 @@ def test_topics_end_with_the_newest_change(spark, sf001, scratch):
     assert records.join(gone, "uuid").filter("value is not null").count() == 0 < records.join(gone, "uuid").count()
 
 
+def test_the_records_of_a_key_are_in_order_and_need_not_share_a_task(spark, scratch):
+    """Made-up changes of one account over several hours, each newer than the one before."""
+    about = ("named_struct('database', 'd', 'schema', 'shop', 'table', 'accounts', 'change_type', 'UPDATE', 'is_deleted', false, 'primary_keys', array('id'), "
+             "'log_file', 'a', 'log_position', id, 'scn', null, 'row_id', null)")
+    time = "timestamp_seconds(1788220800 + id * 60)"
+    spark.range(0, 600, 1, 1).selectExpr(
+        "cast(id as string) uuid", f"{time} read_timestamp", f"{time} source_timestamp", "'shop_accounts' object", "'mysql-cdc' read_method",
+        """concat('{"id": 7, "n": ', id, '}') payload""", f"{about} source_metadata").write.parquet(f"{scratch}/change_events.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        replicas.changes_to_keyed_topics(spark, scratch, f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{scratch}/out/records/batch=0/*.parquet"))
+    records = [json.loads(r.value)["n"] for path in files for r in spark.read.parquet(path).coalesce(1).collect()]
+    assert records == list(range(600)) and sum(spark.read.parquet(path).count() > 0 for path in files) > 1
+
+
 def retry(account, second, count=0, **values):
     """A made-up line of a retry file."""
     about = {"_metadata_timestamp": second, "_metadata_log_file": "a", "_metadata_log_position": 1, "_metadata_retry_count": count}

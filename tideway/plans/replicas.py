@@ -17,7 +17,7 @@ from tideway.operators.changes import ACCOUNT_COLUMNS
 from tideway.operators.history import key_history
 from tideway.operators.index_updates import bulk_requests, document_changes
 from tideway.operators.references import broken_references
-from tideway.plans.changes import change_files_to_replica, ordered_changes, replicate_all_tables
+from tideway.plans.changes import arrival_chunk, change_files_to_replica, ordered_changes, replicate_all_tables
 from tideway.plans.stores import RETRY_ROOT
 from tideway.session import checkpoint_root, scratch_dir, use_utc
 from tideway.sources.tables import read_table, stream_table
@@ -63,17 +63,20 @@ def changes_to_keyed_topics(spark: SparkSession, tables_dir: str, out_dir: str |
 
     A record has the row's key and its payload, or no value after a delete.
     Each run adds the new ones to the records in ``out_dir``, in order within
-    a key; returns all of them.  Tables without primary keys have no topic.
+    a key by batch, file name and row; returns all of them.  Tables without primary keys have no topic.
     """
     use_utc(spark)
     out_dir = out_dir or scratch_dir(spark, "topics")
     rows = ordered_changes(stream_table(spark, tables_dir, "change_events", maxFilesPerTrigger=100)).filter("keyed")
-    value = F.when(~F.col("deleted"), F.col("payload"))
-    passed = pass_fresh(rows.withColumn("value", value), ["object", "row_key"], "arrival", "order_key", ["uuid", "object", "row_key", "value"])
-    records = passed.select("uuid", F.col("object").alias("topic"), F.col("row_key").alias("record_key"), "value")
-    records.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/checkpoint").trigger(
-        availableNow=True).start(f"{out_dir}/records").awaitTermination()
-    return spark.read.schema(records.schema).parquet(f"{out_dir}/records")
+    record = {"uuid": F.col("uuid"), "topic": F.col("object"), "record_key": F.col("row_key"), "value": F.when(~F.col("deleted"), F.col("payload"))}
+    columns = [column.alias(name) for name, column in record.items()]
+
+    def write(changes: DataFrame, batch: int) -> None:
+        passed = pass_fresh(changes, batch, ["object", "row_key"], "arrival", "order_key", arrival_chunk(), out_dir)
+        passed.orderBy("object", "row_key", "arrival").select(*columns).write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch}")
+
+    rows.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).foreachBatch(write).start().awaitTermination()
+    return spark.read.schema(rows.select(*columns).schema).parquet(f"{out_dir}/records").select(*record)
 
 
 def retry_files_into_replica(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
