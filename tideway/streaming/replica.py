@@ -58,8 +58,9 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     commits = _committed(spark, state_dir)
     if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
-    batch.withColumn("ingest_date", F.to_date("read_timestamp")).write.mode("overwrite").partitionBy(
-        "ingest_date").parquet(f"{state_dir}/accounts_log/batch={batch_id}")
+    # Writing by day sorts the rows of each task, so large days are dealt over several.
+    log = batch.withColumn("ingest_date", F.to_date("read_timestamp")).hint("rebalance", "ingest_date")
+    log.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{state_dir}/accounts_log/batch={batch_id}")
     changes = account_changes(batch).select("account_id", *WINNER_COLUMNS)
     prev = winners(spark, state_dir)
     both = changes if prev is None else prev.unionByName(changes)
