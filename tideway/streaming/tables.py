@@ -143,7 +143,8 @@ def apply_batch(events: DataFrame, batch: int, state_dir: str, parts: int = PART
     if batch <= state.batch:
         return
     events = events if "retries" in events.columns else events.withColumn("retries", F.lit(0))
-    events = with_payload_map(events).persist()
+    # What a task reads of the kept rows must not follow the size of the files that they came in.
+    events = with_payload_map(events.hint("rebalance", "uuid", "payload")).persist()
     unread = F.col("payload_map").isNull() | F.col("object").isNull()
     _divert(events.filter(unread).drop("payload_map"), batch, state_dir)
     seen = (events.filter(~unread).groupBy("object")
