@@ -75,6 +75,18 @@ def test_rows_of_one_large_file_are_dealt_over_the_tasks(spark, frame, scratch,
     assert sum(sizes) == 200 and max(sizes) < 100
 
 
+def test_a_larger_batch_is_dealt_over_more_tasks(spark, frame, scratch, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(tables, "ROWS", 5)
+    monkeypatch.setattr(tables, "_divert", lambda failed, *_: sizes.extend(failed.rdd.glom().map(len).collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.apply_batch(frame(*[change(str(i), 1, f'{{"id": {i}') for i in range(200)]), 0, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 200 and max(sizes) < 20
+
+
 def test_an_interrupted_batch_is_not_seen_and_is_applied_when_repeated(spark, frame, scratch, monkeypatch):
     tables.apply_batch(frame(change("1", 1, '{"id": 1, "v": "old"}')), 0, scratch)
     second = frame(change("2", 2, '{"id": 1, "v": "new"}'), change("3", 2, '{"id": 2}'))

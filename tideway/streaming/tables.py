@@ -44,6 +44,8 @@ from tideway.operators.changes import deleted_flag, latest_per_key, primary_key_
 
 #: Parts of each replica.
 PARTS = 64
+#: Events of a batch that one task should hold at most; they take about a kilobyte each.
+ROWS = 100_000
 #: Times that an unreadable event is tried again.
 RETRIES = 3
 #: Columns of replicas and logs besides the fields; the first letter keeps them apart.
@@ -143,8 +145,9 @@ def apply_batch(events: DataFrame, batch: int, state_dir: str, parts: int = PART
     if batch <= state.batch:
         return
     events = events if "retries" in events.columns else events.withColumn("retries", F.lit(0))
-    # What a task reads of the kept rows must not follow the size of the files that they came in.
-    events = with_payload_map(events.hint("rebalance", "uuid", "payload")).persist()
+    # What a task reads of the kept rows must follow neither the size of the files that they came in nor that of the batch.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), events.count() // ROWS)
+    events = with_payload_map(events.hint("rebalance", tasks, "uuid", "payload")).persist()
     unread = F.col("payload_map").isNull() | F.col("object").isNull()
     _divert(events.filter(unread).drop("payload_map"), batch, state_dir)
     seen = (events.filter(~unread).groupBy("object")
